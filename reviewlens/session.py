@@ -7,9 +7,12 @@ that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +43,12 @@ def table_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to Python workers.
+
+    Tasks that run Python code from this library then need only numpy and pandas on the
+    executors, not the library itself.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
