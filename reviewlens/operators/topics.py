@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
-def fit_lda(corpus: DataFrame, k: int = 100, iterations: int = 20) -> LDAModel:
-    """EM-trained topic model; EM keeps the term-topic counts distributed during training."""
-    return LDA(k=k, maxIter=iterations, seed=SEED, optimizer="em", featuresCol="features").fit(corpus)
+def fit_lda(corpus: DataFrame, k: int = 100, iterations: int = 20, doc_concentration: float | None = None) -> LDAModel:
+    """EM-trained topic model; EM keeps the term-topic counts distributed during training.
+
+    ``doc_concentration`` is the symmetric Dirichlet prior on document-topic mixtures (above 1
+    for EM); by default Spark picks 50 / k + 1, which favours evenly mixed documents.
+    """
+    lda = LDA(k=k, maxIter=iterations, seed=SEED, optimizer="em", featuresCol="features")
+    if doc_concentration is not None:
+        lda = lda.setDocConcentration([doc_concentration])
+    return lda.fit(corpus)
 
 
 def topic_top_terms(model: LDAModel, vocab: DataFrame, topics: int = 5, terms: int = 100) -> DataFrame:
