@@ -32,7 +32,8 @@ def topic_top_terms(model: LDAModel, vocab: DataFrame, topics: int = 5, terms: i
         F.col("tw.termIndices").cast("int").alias("idx"),
         F.col("tw.termWeights").alias("weight"),
     )
-    return pairs.join(F.broadcast(vocab.select("idx", "term")), "idx").select("topic", "pos", "term", "weight")
+    # ``pairs`` has topics x terms rows; the vocabulary is unbounded, so no broadcast hint on it.
+    return pairs.join(vocab.select("idx", "term"), "idx").select("topic", "pos", "term", "weight")
 
 
 def topic_term_weights(
