@@ -88,19 +88,28 @@ def loglog_linearity(series: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def pair_grid(metrics: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
+def pair_grid(metrics: DataFrame, cols: Sequence[str], bins: int = 10, bounds: DataFrame | None = None) -> DataFrame:
     """Joint (x before y) and marginal (x == y) cell counts of ``cols`` on a ``bins`` x ``bins`` grid.
 
     Each column is cut into equal-width bins between its non-null minimum and maximum (the
-    maximum in the last bin, a constant column in bin 0). The minima and maxima are scalar
-    subqueries, which Catalyst merges into one aggregate over the input. Each row then fans out
-    into at most ``len(cols) * (len(cols) + 1) / 2`` cells before a partial aggregation.
+    maximum in the last bin, a constant column in bin 0). All minima and maxima come from one
+    aggregation over ``bounds`` (default: ``metrics``), fetched as a single row of numbers;
+    pass rows that may hold repeats of ``metrics`` rows to skip de-duplicating for the bounds.
+    Each row then fans out into at most ``len(cols) * (len(cols) + 1) / 2`` cells before a
+    partial aggregation.
     """
+    source = metrics if bounds is None else bounds
+    stats = source.agg(
+        *[F.min(c).cast("double").alias(f"lo_{c}") for c in cols],
+        *[F.max(c).cast("double").alias(f"hi_{c}") for c in cols],
+    ).first()
     binned = {}
     for c in cols:
         v = F.col(c).cast("double")
-        lo = metrics.agg(F.min(c).cast("double")).scalar()
-        hi = metrics.agg(F.max(c).cast("double")).scalar()
+        if stats[f"lo_{c}"] is None:
+            binned[c] = F.lit(None).cast("int")
+            continue
+        lo, hi = F.lit(stats[f"lo_{c}"]), F.lit(stats[f"hi_{c}"])
         b = F.least(F.floor(F.lit(bins) * (v - lo) / (hi - lo)), F.lit(bins - 1)).cast("int")
         binned[c] = F.when(v.isNull(), None).when(hi == lo, 0).otherwise(b)
     cells = []

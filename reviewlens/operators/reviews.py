@@ -51,8 +51,12 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
 
 
 def dedup_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id with all columns and the vote struct flattened."""
-    return flatten_votes(reviews).dropDuplicates(["review_id"])
+    """One row per review_id with all columns and the vote struct flattened.
+
+    Rows sharing a review_id are copies, so distinct rows are one per review (hash-based, with
+    copies dropped inside each task before the shuffle).
+    """
+    return flatten_votes(reviews).distinct()
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

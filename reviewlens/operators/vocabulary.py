@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.indexing import dense_index
+from reviewlens.session import checkpoint_root
 from reviewlens.sources.tables import distinct_reviews
 
 
@@ -53,19 +54,21 @@ def drop_top_terms(counts: DataFrame, num_stop: int, name: str = "term") -> Data
 def binary_bow(reviews: DataFrame, vocab: DataFrame, tokens: Column, label: Column) -> DataFrame:
     """``(review_id, label, size, indices)``: the distinct vocabulary indices of each review's tokens.
 
-    Reviews are de-duplicated (hash-partitioned by review_id); tokens are looked up in the
-    vocabulary with a broadcast join, so regrouping by review_id needs no further shuffle.
-    ``vocab`` must be ``(term, idx)`` with a size bound that makes it safe to broadcast.
+    Tokens are looked up in the vocabulary with a broadcast join, and only (review_id, idx)
+    pairs are shuffled to regroup them. ``vocab`` must be ``(term, idx)`` with a size bound
+    that makes it safe to broadcast; it is checkpointed so it is computed once.
     """
+    checkpoint_root(reviews.sparkSession)
+    vocab = vocab.select("term", "idx").checkpoint(eager=True)
     docs = distinct_reviews(reviews, label.alias("label"), tokens.alias("_tokens"))
     hits = (
         docs.select("review_id", F.explode(F.array_distinct("_tokens")).alias("term"))
-        .join(F.broadcast(vocab.select("term", "idx")), "term")
+        .join(F.broadcast(vocab), "term")
         .groupBy("review_id")
         .agg(F.array_sort(F.collect_list("idx")).alias("indices"))
     )
     size = vocab.agg(F.count(F.lit(1))).scalar().cast("int")
-    return docs.join(hits, "review_id", "left").select(
+    return docs.select("review_id", "label").join(hits, "review_id", "left").select(
         "review_id",
         "label",
         size.alias("size"),

@@ -115,7 +115,16 @@ PAIR_GRID_COLUMNS = ("useful", "funny", "cool", "stars", "length")
 
 def pair_grid_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint and marginal distributions of the five review metrics on a 10 x 10 grid."""
-    return pair_grid(review_metrics(read_table(spark, data_dir, "reviews")), PAIR_GRID_COLUMNS, 10)
+    reviews = read_table(spark, data_dir, "reviews")
+    raw = reviews.select(
+        F.col("votes.useful").alias("useful"),
+        F.col("votes.funny").alias("funny"),
+        F.col("votes.cool").alias("cool"),
+        "stars",
+        F.length("text").alias("length"),
+    )
+    # Copies of a review change no minimum or maximum, so the bounds skip de-duplication.
+    return pair_grid(review_metrics(reviews), PAIR_GRID_COLUMNS, 10, bounds=raw)
 
 
 # ---------------------------------------------------------------------------------------------
