@@ -54,8 +54,8 @@ def drop_top_terms(counts: DataFrame, num_stop: int, name: str = "term") -> Data
 def binary_bow(reviews: DataFrame, vocab: DataFrame, tokens: Column, label: Column) -> DataFrame:
     """``(review_id, label, size, indices)``: the distinct vocabulary indices of each review's tokens.
 
-    Tokens are looked up in the vocabulary with a broadcast join, and only (review_id, idx)
-    pairs are shuffled to regroup them. ``vocab`` must be ``(term, idx)`` with a size bound
+    Reviews come out of de-duplication partitioned by review_id; tokens are looked up in the
+    vocabulary with a broadcast join, so regrouping them by review_id needs no further shuffle. ``vocab`` must be ``(term, idx)`` with a size bound
     that makes it safe to broadcast; it is checkpointed so it is computed once.
     """
     checkpoint_root(reviews.sparkSession)

@@ -14,12 +14,13 @@ HEADER_LINES = 6
 def load_name_lists(name_lists: DataFrame, skip: int = HEADER_LINES) -> DataFrame:
     """Drop each list's first ``skip`` lines by position and trim the rest.
 
-    Repeated names and lines that trim to "" stay as rows; one row per (cohort, line_no).
+    Repeated names and lines that trim to "" stay as rows; one row per (cohort, line_no)
+    (rows sharing both are copies, so distinct rows are enough).
     """
     return (
         name_lists.where(F.col("line_no") > skip)
         .select("cohort", "line_no", F.regexp_replace("line", _EDGE_SPACE, "").alias("name"))
-        .dropDuplicates(["cohort", "line_no"])
+        .distinct()
     )
 
 

@@ -17,14 +17,16 @@ def distinct_reviews(reviews: DataFrame, *cols: str | Column) -> DataFrame:
     """One row per review_id carrying only ``cols``.
 
     The delivered table repeats some rows verbatim and never gives one review_id two different
-    rows, so distinct rows of (review_id, cols) are one per review. ``distinct`` runs as a hash
-    aggregation that drops copies inside each task before the shuffle; keeping only the first
-    row per key instead would need a sort-based aggregation over the string columns. Deriving
-    the needed columns *before* de-duplicating keeps wide columns such as the text out of the
-    shuffle whenever a query only needs something computed from them.
+    rows, so distinct rows of (review_id, cols) are one per review. Rows are hash-partitioned
+    on review_id (ids are unique, so no partition is hot) and ``distinct`` then runs as a hash
+    aggregation inside each partition; the result stays partitioned by review_id, so later
+    steps keyed by review_id need no further shuffle. (Keeping the first row per key instead
+    would need a sort-based aggregation over the string columns.) Deriving the needed columns
+    *before* de-duplicating keeps wide columns such as the text out of the shuffle whenever a
+    query only needs something computed from them.
     """
     exprs = [F.col("review_id")] + [F.col(c) if isinstance(c, str) else c for c in cols]
-    return reviews.select(*exprs).distinct()
+    return reviews.select(*exprs).repartition("review_id").distinct()
 
 
 def flatten_votes(reviews: DataFrame) -> DataFrame:
