@@ -14,11 +14,12 @@ from reviewlens.sources.tables import distinct_reviews
 def term_counts(reviews: DataFrame, tokens: Column, name: str = "term") -> DataFrame:
     """Total occurrences of every token over the distinct reviews (not document frequency).
 
-    Tokens are exploded where the text lives and counted with partial aggregation, so frequent
-    terms are pre-summed in each task before the shuffle.
+    ``tokens`` is an expression over ``text``. Texts are de-duplicated first (a string shuffles
+    smaller than its token array), then tokens are exploded and counted with partial
+    aggregation, so frequent terms are pre-summed in each task before the shuffle.
     """
-    docs = distinct_reviews(reviews, tokens.alias("_tokens"))
-    return docs.select(F.explode("_tokens").alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    docs = distinct_reviews(reviews, "text")
+    return docs.select(F.explode(tokens).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _by_frequency(name: str) -> list[Column]:
@@ -60,7 +61,7 @@ def binary_bow(reviews: DataFrame, vocab: DataFrame, tokens: Column, label: Colu
     """
     checkpoint_root(reviews.sparkSession)
     vocab = vocab.select("term", "idx").checkpoint(eager=True)
-    docs = distinct_reviews(reviews, label.alias("label"), tokens.alias("_tokens"))
+    docs = distinct_reviews(reviews, label.alias("label"), "text").withColumn("_tokens", tokens)
     hits = (
         docs.select("review_id", F.explode(F.array_distinct("_tokens")).alias("term"))
         .join(F.broadcast(vocab), "term")

@@ -30,9 +30,8 @@ def _spread(df: DataFrame) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews")
-    return distinct_reviews(reviews, text.funny_label().alias("label"), tokens_whitespace("text").alias("tokens")).where(
-        F.col("label").isNotNull()
-    )
+    labelled = distinct_reviews(reviews, text.funny_label().alias("label"), "text").where(F.col("label").isNotNull())
+    return labelled.select("review_id", "label", tokens_whitespace("text").alias("tokens"))
 
 
 def regression_split(spark: SparkSession, data_dir: str, max_words: int = text.MAX_WORDS) -> DataFrame:
@@ -193,8 +192,8 @@ def _topic_model(spark: SparkSession, data_dir: str):
     checkpoint_root(spark)
     vocab = text.vocab_drop_top(spark, data_dir).checkpoint(eager=True)
     terms = vocabulary.vocabulary_list(vocab)
-    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), tokens_lower("text").alias("tokens")).withColumn(
-        "tokens", F.coalesce("tokens", F.array().cast("array<string>"))
+    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").select(
+        "review_id", F.coalesce(tokens_lower("text"), F.array().cast("array<string>")).alias("tokens")
     )
     corpus = _spread(vocabulary.vectorizer(terms, "tokens").transform(docs).select("review_id", "features"))
     corpus = corpus.checkpoint(eager=True)
@@ -224,9 +223,8 @@ NEIGHBOURS = 5
 
 
 def _word2vec(spark: SparkSession, data_dir: str):
-    sentences = distinct_reviews(read_table(spark, data_dir, "reviews"), tokens_alnum("text").alias("tokens")).where(
-        F.col("tokens").isNotNull()
-    )
+    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").where(F.col("text").isNotNull())
+    sentences = docs.select("review_id", tokens_alnum("text").alias("tokens"))
     return embeddings.fit_word2vec(sentences)
 
 
@@ -262,5 +260,6 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Approximate most frequent lower-cased terms with estimated counts (Misra-Gries summaries)."""
-    tokens = distinct_reviews(read_table(spark, data_dir, "reviews"), tokens_lower("text").alias("tokens"))
+    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text")
+    tokens = docs.select(tokens_lower("text").alias("tokens"))
     return sketches.heavy_hitters(tokens, "tokens", k)
