@@ -47,20 +47,22 @@ def boosted_regressor(iterations: int = 10, max_depth: int = 3, step: float = 0.
 MODELS = {"tree": tree_regressor, "forest": forest_regressor, "boosted": boosted_regressor}
 
 
-def most_common_label(train: DataFrame) -> DataFrame:
-    """One row ``(prediction)``: the most frequent training label, ties to the smaller value."""
+def most_common_label(train: DataFrame, pick: str = "most") -> DataFrame:
+    """One row ``(prediction)``: the most (or, with ``pick="least"``, the least) frequent
+    training label, ties to the smaller value."""
+    by_count = F.col("c").desc() if pick == "most" else F.col("c").asc()
     return (
         train.groupBy("label")
         .agg(F.count(F.lit(1)).alias("c"))
-        .orderBy(F.col("c").desc(), F.col("label").asc())
+        .orderBy(by_count, F.col("label").asc())
         .limit(1)
         .select(F.col("label").alias("prediction"))
     )
 
 
-def constant_predictions(train: DataFrame, val: DataFrame) -> DataFrame:
-    """Validation rows scored with the most common training label."""
-    mode = most_common_label(train).scalar()
+def constant_predictions(train: DataFrame, val: DataFrame, pick: str = "most") -> DataFrame:
+    """Validation rows scored with the most (or least) common training label."""
+    mode = most_common_label(train, pick).scalar()
     return val.select("review_id", "label", mode.alias("prediction"))
 
 

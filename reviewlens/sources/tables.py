@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.sources.schemas import SCHEMAS
 
@@ -43,3 +44,12 @@ def flatten_votes(reviews: DataFrame) -> DataFrame:
         F.col("votes.cool").alias("votes_cool"),
         "type",
     )
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON Lines files (one object per line) with a declared schema.
+
+    A malformed line fails the read instead of turning into a row of nulls; use
+    ``reviewlens.sources.review_lines`` to set bad lines aside instead.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

@@ -134,6 +134,8 @@ def test_constant_baseline_mode_and_ties(spark):
     val = spark.createDataFrame([("v0", 0.0), ("v1", 2.0)], "review_id string, label double")
     err = regression.regression_error(regression.constant_predictions(train, val)).first()
     assert err.n == 2 and err.mse == pytest.approx(2.0) and err.rmse == pytest.approx(2.0**0.5)
+    rare = regression.regression_error(regression.constant_predictions(train, val, pick="least")).first()
+    assert rare.mse == pytest.approx(17.0)
     tied = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 3.0), ("d", 1.0)], "review_id string, label double")
     assert regression.most_common_label(tied).first()[0] == 1.0
 
@@ -230,3 +232,23 @@ def test_merge_delivery_latest_wins_and_is_idempotent(spark):
     got = {r.review_id: (r.text, r.stars, r.source) for r in once.collect()}
     assert got == {"r1": ("new", None, "delivered"), "r2": ("keep", 2.0, "stored"), "r3": ("added", 5.0, "delivered")}
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_json_lines_reader_fails_on_a_truncated_line(spark):
+    import tempfile
+
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from reviewlens.sources.tables import read_json_lines
+
+    folder = tempfile.mkdtemp(prefix="json-lines-")
+    # Made-up review lines: one complete, one cut off mid-object.
+    good = '{"review_id": "r1", "user_id": "u", "business_id": "b", "stars": 5.0, "votes": {"useful": 1}}'
+    with open(f"{folder}/ok.json", "w") as f:
+        f.write(good + "\n")
+    assert read_json_lines(spark, f"{folder}/ok.json", REVIEWS).first().votes.useful == 1
+    with open(f"{folder}/bad.json", "w") as f:
+        f.write(good + "\n" + '{"review_id": "r2", "user_id"' + "\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_json_lines(spark, f"{folder}/bad.json", REVIEWS).collect()
