@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import audits, checkins, cohorts, counting, reviews as review_ops
+from reviewlens.operators import audits, checkins, cohorts, counting, friends, reviews as review_ops
 from reviewlens.session import table_dir
 from reviewlens.sources.name_lists import load_name_lists
 from reviewlens.sources.tables import read_table
@@ -398,3 +398,20 @@ SELECT u.user_id, u.review_count AS listed_reviews, coalesce(a.n_reviews, 0) AS
        u.review_count - coalesce(a.n_reviews, 0) AS gap
 FROM reviewers u LEFT JOIN a ON u.user_id = a.user_id
 """
+
+
+# --- friend graph ----------------------------------------------------------------------------
+
+
+def friend_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct listed friends, and how many of them list the user back."""
+    return friends.friend_reciprocity(_t(spark, data_dir, "reviewers"))
+
+
+FRIEND_RECIPROCITY_SQL = """
+WITH e AS (SELECT DISTINCT user_id AS u, f FROM (SELECT user_id, unnest(friends) AS f FROM reviewers) WHERE f IS NOT NULL),
+m AS (SELECT e1.u, count(*) AS n FROM e e1 JOIN e e2 ON e1.u = e2.f AND e1.f = e2.u GROUP BY e1.u),
+l AS (SELECT u, count(*) AS n FROM e GROUP BY u)
+SELECT r.user_id, coalesce(l.n, 0) AS n_listed, coalesce(m.n, 0) AS n_mutual
+FROM reviewers r LEFT JOIN l ON r.user_id = l.u LEFT JOIN m ON r.user_id = m.u
+"""

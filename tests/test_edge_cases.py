@@ -252,3 +252,14 @@ def test_json_lines_reader_fails_on_a_truncated_line(spark):
         f.write(good + "\n" + '{"review_id": "r2", "user_id"' + "\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_json_lines(spark, f"{folder}/bad.json", REVIEWS).collect()
+
+
+def test_friend_reciprocity_counts_each_direction(spark):
+    from reviewlens.operators.friends import friend_reciprocity
+
+    users = spark.createDataFrame(
+        [("a", ["b", "c", "b", "x"]), ("b", ["a"]), ("c", []), ("d", None), ("e", ["e"])],
+        "user_id string, friends array<string>",
+    )
+    got = {r.user_id: (r.n_listed, r.n_mutual) for r in friend_reciprocity(users).collect()}
+    assert got == {"a": (3, 1), "b": (1, 1), "c": (0, 0), "d": (0, 0), "e": (1, 1)}
