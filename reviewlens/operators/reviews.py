@@ -60,8 +60,11 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table as read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at a new ``path`` and return the table as read back.
+
+    An existing path is an error: the writer never replaces data it did not create.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -121,14 +121,14 @@ def invalid_lines(classified: DataFrame) -> DataFrame:
 
 
 def ingest_review_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Validate a delivery once and write valid rows and quarantined lines as two Parquet tables.
+    """Validate a delivery once and write valid rows and quarantined lines as two new Parquet tables.
 
-    Returns both tables as read back from storage.
+    Both paths must not exist yet. Returns both tables as read back from storage.
     """
     classified = classify_review_lines(lines).persist()
     try:
-        valid_rows(classified).write.mode("overwrite").parquet(table_path)
-        invalid_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+        valid_rows(classified).write.mode("errorifexists").parquet(table_path)
+        invalid_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         classified.unpersist()
     spark = lines.sparkSession
