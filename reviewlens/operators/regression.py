@@ -96,6 +96,8 @@ def describe_trees(spark: SparkSession, models: dict) -> DataFrame:
 
 
 _FEATURE = re.compile(r"feature (\d+)")
+# A binary term indicator splits at 0.5: at most 0.5 means the term is absent.
+_INDICATOR = re.compile(r"feature (\d+) (<=|>) 0\.5\b")
 
 
 def describe_tree_rules(spark: SparkSession, models: dict, vocab: DataFrame) -> DataFrame:
@@ -107,8 +109,12 @@ def describe_tree_rules(spark: SparkSession, models: dict, vocab: DataFrame) ->
     used = sorted({int(x) for _, _, t, _ in trees for x in _FEATURE.findall(t.toDebugString)})
     terms = {r["idx"]: r["term"] for r in vocab.where(F.col("idx").isin(used)).collect()} if used else {}
 
+    def term(m: re.Match) -> str:
+        return repr(terms.get(int(m.group(1)), f"feature {m.group(1)}"))
+
     def readable(text: str) -> str:
-        return _FEATURE.sub(lambda m: f"term {terms.get(int(m.group(1)), m.group(1))!r}", text)
+        text = _INDICATOR.sub(lambda m: f"{term(m)} {'absent' if m.group(2) == '<=' else 'present'}", text)
+        return _FEATURE.sub(lambda m: f"term {term(m)}", text)
 
     rows = [(name, i, w, readable(t.toDebugString)) for name, i, t, w in trees]
     return spark.createDataFrame(rows, "model string, tree int, weight double, rules string")

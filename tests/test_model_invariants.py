@@ -45,7 +45,7 @@ def test_trees_find_the_planted_term_and_beat_the_baseline(spark, joke_rows):
         assert scored.count() == val.count()
         assert regression.regression_error(scored).first().mse < base, name
     rules = {r.model: r.rules for r in regression.describe_tree_rules(spark, {"tree": fitted["tree"]}, vocab).collect()}
-    assert "term 'joke'" in rules["tree"].splitlines()[1]
+    assert "If ('joke' absent)" in rules["tree"].splitlines()[1]
     shapes = regression.describe_trees(spark, fitted).collect()
     by_model = {}
     for r in shapes:
