@@ -43,3 +43,45 @@ def user_review_count_audit(reviewers: DataFrame, reviews: DataFrame) -> DataFra
         .join(agg, "user_id", "left")
         .select("user_id", "listed_reviews", n.alias("n_reviews"), (F.col("listed_reviews") - n).alias("gap"))
     )
+
+
+def elite_review_profile(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews written in one of the author's elite years against the author's other reviews.
+
+    One row per group ('elite', 'other'): n_reviews, mean_words (non-null text), mean_stars and
+    mean useful / funny / cool votes (non-null values). Only reviews by listed reviewers count.
+    Reviews are summed per (user_id, year) before meeting the elite years, so a prolific user
+    adds one row per year, not one per review, to the join.
+    """
+    words = F.length("text") - F.length(F.replace(F.col("text"), F.lit(" "), F.lit(""))) + 1
+    measures = {
+        "words": words,
+        "stars": F.col("stars"),
+        "useful": F.col("votes.useful"),
+        "funny": F.col("votes.funny"),
+        "cool": F.col("votes.cool"),
+    }
+    rows = distinct_reviews(
+        reviews, "user_id", F.year("date").alias("year"), *[v.alias(k) for k, v in measures.items()]
+    )
+    sums = [F.count(F.lit(1)).alias("n")]
+    for k in measures:
+        sums += [F.sum(k).alias(f"s_{k}"), F.count(k).alias(f"c_{k}")]
+    per_year = rows.groupBy("user_id", "year").agg(*sums).join(
+        reviewers.select("user_id"), "user_id", "left_semi"
+    )
+    elite = reviewers.select("user_id", F.explode(F.array_distinct("elite").cast("array<int>")).alias("year")).withColumn(
+        "is_elite", F.lit(True)
+    )
+    tagged = per_year.join(elite, ["user_id", "year"], "left").withColumn(
+        "group", F.when(F.col("is_elite"), "elite").otherwise("other")
+    )
+    totals = tagged.groupBy("group").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for k in measures for c in (f"s_{k}", f"c_{k}")]
+    )
+    groups = reviews.sparkSession.createDataFrame([("elite",), ("other",)], "group string")
+    return groups.join(totals, "group", "left").select(
+        "group",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_reviews"),
+        *[(F.col(f"s_{k}").cast("double") / F.col(f"c_{k}")).alias(f"mean_{k}") for k in measures],
+    )

@@ -415,3 +415,26 @@ l AS (SELECT u, count(*) AS n FROM e GROUP BY u)
 SELECT r.user_id, coalesce(l.n, 0) AS n_listed, coalesce(m.n, 0) AS n_mutual
 FROM reviewers r LEFT JOIN l ON r.user_id = l.u LEFT JOIN m ON r.user_id = m.u
 """
+
+
+def elite_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews from the author's elite years against the author's other reviews."""
+    return audits.elite_review_profile(_t(spark, data_dir, "reviewers"), _t(spark, data_dir, "reviews"))
+
+
+ELITE_REVIEW_PROFILE_SQL = f"""
+WITH r AS (SELECT DISTINCT review_id, user_id, year(date) AS year, {_WORDS_SQL} AS words, stars,
+                  votes.useful AS useful, votes.funny AS funny, votes.cool AS cool
+           FROM reviews WHERE user_id IN (SELECT user_id FROM reviewers)),
+e AS (SELECT DISTINCT user_id, CAST(y AS INTEGER) AS year FROM (SELECT user_id, unnest(elite) AS y FROM reviewers)),
+t AS (SELECT CASE WHEN e.user_id IS NOT NULL THEN 'elite' ELSE 'other' END AS grp, r.*
+      FROM r LEFT JOIN e ON r.user_id = e.user_id AND r.year = e.year),
+a AS (SELECT grp, count(*) AS n, sum(words) AS sw, count(words) AS cw, sum(stars) AS ss, count(stars) AS cs,
+             sum(useful) AS su, count(useful) AS cu, sum(funny) AS sf, count(funny) AS cf,
+             sum(cool) AS sc, count(cool) AS cc FROM t GROUP BY grp),
+g AS (SELECT unnest(['elite', 'other']) AS grp)
+SELECT g.grp AS "group", coalesce(a.n, 0) AS n_reviews, CAST(sw AS DOUBLE) / cw AS mean_words,
+       CAST(ss AS DOUBLE) / cs AS mean_stars, CAST(su AS DOUBLE) / cu AS mean_useful,
+       CAST(sf AS DOUBLE) / cf AS mean_funny, CAST(sc AS DOUBLE) / cc AS mean_cool
+FROM g LEFT JOIN a ON g.grp = a.grp
+"""
