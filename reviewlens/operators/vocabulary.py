@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.indexing import dense_index
@@ -26,18 +26,24 @@ def _by_frequency(name: str) -> list[Column]:
     return [F.col("n").desc(), F.col(name).asc()]
 
 
-def top_terms(counts: DataFrame, k: int, name: str = "term") -> DataFrame:
-    """The k most frequent terms (ties by term)."""
-    return counts.orderBy(*_by_frequency(name)).limit(k)
+def ranked_terms(counts: DataFrame, name: str = "term") -> DataFrame:
+    """``(term, n, rank)``: 0-based rank by n descending, then term, assigned without one task."""
+    return dense_index(counts.select(name, "n"), _by_frequency(name), "rank")
 
 
-def index_top_terms(top: DataFrame, name: str = "term") -> DataFrame:
-    """``(term, idx)`` for a vocabulary bounded by a top-k limit: 0-based frequency order.
+def top_terms(counts: DataFrame, k: int, name: str = "term") -> DataFrame:
+    """The k most frequent terms (ties by term).
 
-    The input already passed through one task (the limit), so one window is enough here.
+    A vocabulary can be tens of thousands of terms; a plain ``orderBy().limit(k)`` would merge
+    every task's k best rows in a single task, so the terms are ranked in a distributed way and
+    filtered instead.
     """
-    w = Window.orderBy(*_by_frequency(name))
-    return top.select(name, (F.row_number().over(w) - 1).cast("int").alias("idx"))
+    return ranked_terms(counts, name).where(F.col("rank") < k).select(name, "n")
+
+
+def top_term_index(counts: DataFrame, k: int, name: str = "term") -> DataFrame:
+    """``(term, idx)`` for the k most frequent terms: idx is the 0-based frequency rank."""
+    return ranked_terms(counts, name).where(F.col("rank") < k).select(name, F.col("rank").cast("int").alias("idx"))
 
 
 def drop_top_terms(counts: DataFrame, num_stop: int, name: str = "term") -> DataFrame:
@@ -46,9 +52,9 @@ def drop_top_terms(counts: DataFrame, num_stop: int, name: str = "term") -> Data
     The kept tail is unbounded (it includes every term seen once), so it is numbered with the
     distributed ``dense_index`` rather than one global window.
     """
-    ranked = dense_index(counts.select(name, "n"), _by_frequency(name), "_rank")
-    return ranked.where(F.col("_rank") >= num_stop).select(
-        name, "n", (F.col("_rank") - num_stop).cast("int").alias("idx")
+    ranked = ranked_terms(counts, name)
+    return ranked.where(F.col("rank") >= num_stop).select(
+        name, "n", (F.col("rank") - num_stop).cast("int").alias("idx")
     )
 
 

@@ -46,7 +46,7 @@ VOCAB_TOP_SQL = f"SELECT term, n FROM ({_TERMS_SQL}) ORDER BY n DESC, term ASC L
 
 def vocab_index(spark: SparkSession, data_dir: str, max_words: int = MAX_WORDS) -> DataFrame:
     """0-based frequency-order index of each vocab_top term."""
-    return vocabulary.index_top_terms(vocab_top(spark, data_dir, max_words))
+    return vocabulary.top_term_index(term_counts(spark, data_dir), max_words)
 
 
 _VOCAB_INDEX_SQL = f"""

@@ -104,7 +104,9 @@ def test_cohort_users_exact_case_and_overlap(spark):
 
 def test_vocab_top_and_drop_top_split_at_cut(spark):
     counts = spark.createDataFrame([("a", 3), ("b", 2), ("c", 2), ("d", 1)], "term string, n bigint")
-    top = [r.term for r in vocabulary.top_terms(counts, 2).collect()]
+    top = sorted(r.term for r in vocabulary.top_terms(counts, 2).collect())
+    index = {r.term: r.idx for r in vocabulary.top_term_index(counts, 3).collect()}
+    assert index == {"a": 0, "b": 1, "c": 2}
     rest = vocabulary.drop_top_terms(counts, 2).orderBy("idx").collect()
     assert top == ["a", "b"] and [(r.term, r.idx) for r in rest] == [("c", 0), ("d", 1)]
 

@@ -28,7 +28,7 @@ def joke_rows(spark):
         docs.append((f"r{i:03d}", " ".join(words), 4.0 if i % 2 else 0.0))
     df = spark.createDataFrame(docs, "review_id string, text string, label double")
     counts = df.select(F.explode(tokens_space("text")).alias("term")).groupBy("term").count().withColumnRenamed("count", "n")
-    vocab = vocabulary.index_top_terms(vocabulary.top_terms(counts, 100))
+    vocab = vocabulary.top_term_index(counts, 100)
     rows = vocabulary.vectorizer(vocabulary.vocabulary_list(vocab), "tokens").transform(
         df.select("review_id", "label", tokens_whitespace("text").alias("tokens"))
     )
