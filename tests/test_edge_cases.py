@@ -265,3 +265,18 @@ def test_friend_reciprocity_counts_each_direction(spark):
     )
     got = {r.user_id: (r.n_listed, r.n_mutual) for r in friend_reciprocity(users).collect()}
     assert got == {"a": (3, 1), "b": (1, 1), "c": (0, 0), "d": (0, 0), "e": (1, 1)}
+
+
+def test_name_list_text_file_round_trip(spark):
+    import tempfile
+
+    from reviewlens.sources.name_lists import read_name_list_text
+
+    folder = tempfile.mkdtemp(prefix="names-")
+    # A made-up name list: six header lines, then names with stray white space.
+    with open(f"{folder}/female.txt", "w") as f:
+        f.write("\n".join(["# header"] * 6 + [" Ann\t", "Sam", "Sam"]) + "\n")
+    raw = read_name_list_text(spark, f"{folder}/female.txt", "female")
+    assert raw.count() == 9
+    names = [r.name for r in load_name_lists(raw).orderBy("line_no").collect()]
+    assert names == ["Ann", "Sam", "Sam"]
