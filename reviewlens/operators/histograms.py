@@ -106,12 +106,14 @@ def pair_grid(metrics: DataFrame, cols: Sequence[str], bins: int = 10, bounds: D
     binned = {}
     for c in cols:
         v = F.col(c).cast("double")
-        if stats[f"lo_{c}"] is None:
+        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
+        if lo is None:
             binned[c] = F.lit(None).cast("int")
-            continue
-        lo, hi = F.lit(stats[f"lo_{c}"]), F.lit(stats[f"hi_{c}"])
-        b = F.least(F.floor(F.lit(bins) * (v - lo) / (hi - lo)), F.lit(bins - 1)).cast("int")
-        binned[c] = F.when(v.isNull(), None).when(hi == lo, 0).otherwise(b)
+        elif hi == lo:
+            binned[c] = F.when(v.isNotNull(), F.lit(0))
+        else:
+            b = F.least(F.floor(F.lit(bins) * (v - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1)).cast("int")
+            binned[c] = F.when(v.isNotNull(), b)
     cells = []
     for i, x in enumerate(cols):
         for y in cols[i:]:
