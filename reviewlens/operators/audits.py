@@ -85,3 +85,20 @@ def elite_review_profile(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_reviews"),
         *[(F.col(f"s_{k}").cast("double") / F.col(f"c_{k}")).alias(f"mean_{k}") for k in measures],
     )
+
+
+def business_monthly_stars(reviews: DataFrame) -> DataFrame:
+    """``(business_id, month, n_reviews, n_rated, mean_stars)`` per business and calendar month.
+
+    Keyed by (business, month), so even a business holding a large share of the reviews is
+    spread over its months and pre-summed in every task.
+    """
+    return (
+        distinct_reviews(reviews, "business_id", F.trunc("date", "month").alias("month"), "stars")
+        .groupBy("business_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.count("stars").alias("n_rated"),
+            F.avg("stars").alias("mean_stars"),
+        )
+    )

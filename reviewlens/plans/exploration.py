@@ -438,3 +438,15 @@ SELECT g.grp AS "group", coalesce(a.n, 0) AS n_reviews, CAST(sw AS DOUBLE) / cw
        CAST(sf AS DOUBLE) / cf AS mean_funny, CAST(sc AS DOUBLE) / cc AS mean_cool
 FROM g LEFT JOIN a ON g.grp = a.grp
 """
+
+
+def business_monthly_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews and mean stars of each business in each calendar month of review date."""
+    return audits.business_monthly_stars(_t(spark, data_dir, "reviews"))
+
+
+BUSINESS_MONTHLY_STARS_SQL = """
+SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_reviews,
+       count(stars) AS n_rated, avg(stars) AS mean_stars
+FROM (SELECT DISTINCT review_id, business_id, date, stars FROM reviews) GROUP BY 1, 2
+"""
