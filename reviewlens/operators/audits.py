@@ -102,3 +102,30 @@ def business_monthly_stars(reviews: DataFrame) -> DataFrame:
             F.avg("stars").alias("mean_stars"),
         )
     )
+
+
+def category_star_profile(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category (exact, repeats within a list counted once): businesses, their mean listed
+    stars, their distinct reviews and the mean review stars.
+
+    Reviews are aggregated per business before the categories are exploded, so a hot business
+    adds one row per category, and a hot category is pre-summed in every task.
+    """
+    per_business = (
+        distinct_reviews(reviews, "business_id", "stars")
+        .groupBy("business_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("c"))
+    )
+    cats = businesses.select(
+        "business_id", "stars", F.explode(F.array_distinct("categories")).alias("category")
+    ).where(F.col("category").isNotNull())
+    return (
+        cats.join(per_business, "business_id", "left")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("n_businesses"),
+            F.avg("stars").alias("mean_listed_stars"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reviews"),
+            (F.sum("s") / F.sum("c")).alias("mean_review_stars"),
+        )
+    )

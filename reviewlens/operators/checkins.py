@@ -67,3 +67,21 @@ def checkin_slot_profile(checkins: DataFrame) -> DataFrame:
         .select("day", "hour", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
         .orderBy("day", "hour")
     )
+
+
+def city_checkin_profile(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
+    """``(city, day, hour, n)``: check-ins per weekday-hour slot for each city, slots with n > 0.
+
+    Slots are summed per business row before meeting the businesses, whose business_id is
+    unique, so the join has no hot key; the city groups are pre-summed in every task.
+    """
+    slots = (
+        checkins.select("business_id", F.explode("checkin_info").alias("slot", "n"))
+        .where(is_slot("slot") & (F.col("n") > 0))
+        .select("business_id", slot_day("slot").alias("day"), slot_hour("slot").alias("hour"), "n")
+    )
+    return (
+        slots.join(businesses.select("business_id", "city"), "business_id")
+        .groupBy("city", "day", "hour")
+        .agg(F.sum("n").alias("n"))
+    )

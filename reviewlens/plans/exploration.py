@@ -450,3 +450,33 @@ SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) A
        count(stars) AS n_rated, avg(stars) AS mean_stars
 FROM (SELECT DISTINCT review_id, business_id, date, stars FROM reviews) GROUP BY 1, 2
 """
+
+
+def category_star_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed and reviewed stars per business category."""
+    return audits.category_star_profile(_t(spark, data_dir, "businesses"), _t(spark, data_dir, "reviews"))
+
+
+CATEGORY_STAR_PROFILE_SQL = """
+WITH p AS (SELECT business_id, count(*) AS n, sum(stars) AS s, count(stars) AS c
+           FROM (SELECT DISTINCT review_id, business_id, stars FROM reviews) GROUP BY business_id),
+k AS (SELECT DISTINCT business_id, stars, category
+      FROM (SELECT business_id, stars, unnest(categories) AS category FROM businesses) WHERE category IS NOT NULL)
+SELECT k.category, count(*) AS n_businesses, avg(k.stars) AS mean_listed_stars,
+       coalesce(sum(p.n), 0) AS n_reviews, sum(p.s) / sum(p.c) AS mean_review_stars
+FROM k LEFT JOIN p ON k.business_id = p.business_id GROUP BY k.category
+"""
+
+
+def city_checkin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins per weekday-hour slot for each city."""
+    return checkins.city_checkin_profile(_t(spark, data_dir, "businesses"), _t(spark, data_dir, "checkins"))
+
+
+CITY_CHECKIN_PROFILE_SQL = """
+WITH e AS (SELECT business_id, unnest(map_keys(checkin_info)) AS k, unnest(map_values(checkin_info)) AS n FROM checkins)
+SELECT b.city, CAST(split_part(k, '-', 1) AS INTEGER) AS day, CAST(split_part(k, '-', 2) AS INTEGER) AS hour, sum(e.n) AS n
+FROM e JOIN businesses b ON e.business_id = b.business_id
+WHERE regexp_full_match(k, '[0-6]-([0-9]|1[0-9]|2[0-3])') AND e.n > 0
+GROUP BY 1, 2, 3
+"""
