@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import (
+    NON_ALNUM_PATTERN,
     text_length,
-    tokens_alnum,
     tokens_lower,
     tokens_space,
     tokens_whitespace,
@@ -40,13 +40,17 @@ def review_text_features(reviews: DataFrame) -> DataFrame:
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
-    """The four tokenisations of each distinct review's text."""
-    return distinct_reviews(reviews, "text").select(
+    """The four tokenisations of each distinct review's text.
+
+    The lower-cased tokens are computed once and cleaned into the alphanumeric tokens.
+    """
+    lowered = distinct_reviews(reviews, "text").select("review_id", "text", tokens_lower("text").alias("tokens_lower"))
+    return lowered.select(
         "review_id",
         tokens_space("text").alias("tokens_space"),
         tokens_whitespace("text").alias("tokens_whitespace"),
-        tokens_lower("text").alias("tokens_lower"),
-        tokens_alnum("text").alias("tokens_alnum"),
+        "tokens_lower",
+        F.transform("tokens_lower", lambda w: F.regexp_replace(w, NON_ALNUM_PATTERN, "")).alias("tokens_alnum"),
     )
 
 
