@@ -8,7 +8,7 @@ costs a re-read rather than a recomputation, and every fit sees the same rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import tokens_alnum, tokens_lower, tokens_whitespace, word_count
@@ -168,16 +168,10 @@ def als_top_n_recommendations(spark: SparkSession, data_dir: str, rank: int = RA
     """For every reviewing user, the n unreviewed businesses with the highest predicted stars."""
     enc = _spread(_encoded(spark, data_dir)).checkpoint(eager=True)
     model = recommend.als(rank).fit(enc)
-    cand = recommend.top_n_unrated(model, enc, n)
+    top = recommend.top_n_unrated(model, enc, n)
     users = enc.select("user", "user_id").distinct()
     items = enc.select("item", "business_id").distinct()
-    named = cand.join(users, "user").join(items, "item")
-    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("business_id").asc())
-    return (
-        named.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "business_id", "prediction")
-    )
+    return top.join(users, "user").join(items, "item").select("user_id", "rank", "business_id", "prediction")
 
 
 # --- topics ----------------------------------------------------------------------------------

@@ -183,3 +183,23 @@ def text_words(spark, data_dir):
 
     reviews = read_table(spark, data_dir, "reviews")
     return distinct_reviews(reviews, word_count("text").alias("words")).where("words IS NOT NULL").collect()
+
+
+def test_top_n_matches_brute_force_scoring(spark):
+    enc = recommend.encode(_planted_ratings(spark)).cache()
+    model = recommend.als(4).fit(enc)
+    got = {}
+    for r in recommend.top_n_unrated(model, enc, 10).collect():
+        got.setdefault(r.user, []).append(r.prediction)
+    rated = {(r.user, r.item) for r in enc.select("user", "item").collect()}
+    users = sorted({u for u, _ in rated})
+    items = sorted({i for _, i in rated})
+    pairs = spark.createDataFrame([(u, i) for u in users for i in items if (u, i) not in rated], "user int, item int")
+    want = {}
+    for r in model.transform(pairs).collect():
+        want.setdefault(r.user, []).append(r.prediction)
+    for u in users:
+        best = sorted(want.get(u, []), reverse=True)[:10]
+        mine = sorted(got.get(u, []), reverse=True)
+        assert len(mine) == len(best)
+        assert all(abs(a - b) <= 1e-4 * max(1.0, abs(b)) for a, b in zip(mine, best))
