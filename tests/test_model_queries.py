@@ -59,3 +59,41 @@ def test_rank_sweep_counts_are_exact(spark, sf001):
     for r in rows:
         assert (r.n_scored, r.n_dropped) == (scored, total - scored)
         assert math.isfinite(r.train_rmse) and math.isfinite(r.val_rmse)
+
+
+def test_neighbours_equal_numpy_brute_force(spark, tiny):
+    import numpy as np
+
+    from reviewlens.operators import embeddings
+
+    model = models._word2vec(spark, tiny)
+    vecs = model.getVectors().orderBy("word").collect()
+    words = [r.word for r in vecs]
+    m = np.array([r.vector.toArray() for r in vecs])
+    m = m / np.linalg.norm(m, axis=1, keepdims=True)
+    sims = m @ m.T
+    np.fill_diagonal(sims, -np.inf)
+    got = {}
+    for r in embeddings.nearest_words(model, embeddings.vocabulary_words(model), 5).collect():
+        got.setdefault(r.word, []).append((r.pos, r.neighbour, r.similarity))
+    assert set(got) == set(words)
+    for i, w in enumerate(words):
+        mine = [s for _, _, s in sorted(got[w])]
+        best = sorted(sims[i], reverse=True)[:5]
+        assert np.allclose(mine, best, atol=1e-9)
+
+
+def test_topic_queries_obey_their_laws(spark, tiny):
+    vocab = {r.idx: r.term for r in text.vocab_drop_top(spark, tiny).collect()}
+    top = models.topic_top_terms(spark, tiny).collect()
+    assert len(top) == 5 * min(100, len(vocab))
+    for t in range(5):
+        rows = sorted((r.pos, r.weight, r.term) for r in top if r.topic == t)
+        weights = [w for _, w, _ in rows]
+        assert [p for p, _, _ in rows] == list(range(len(rows)))
+        assert all(w >= 0 for w in weights) and weights == sorted(weights, reverse=True)
+        assert sum(weights) <= 1 + 1e-9 and len({x for _, _, x in rows}) == len(rows)
+        assert {x for _, _, x in rows} <= set(vocab.values())
+    raw = models.topic_term_weights(spark, tiny).collect()
+    assert len(raw) == 5 * min(100, len(vocab))
+    assert all(r.weight >= 0 and math.isfinite(r.weight) and vocab[r.idx] == r.term for r in raw)
