@@ -1,4 +1,7 @@
-"""Hand-built inputs with the awkward cases: empty strings, nulls, ties, repeats, odd white space."""
+"""Hand-built inputs with the awkward cases: empty strings, nulls, ties, repeats, odd white space.
+
+Every row, name, id and text in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
