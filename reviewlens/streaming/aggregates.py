@@ -63,6 +63,21 @@ def current_values(spark: SparkSession, table: str, keys: list[str]) -> DataFram
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, table: str, keys: list[str], out: str) -> DataFrame:
+    """Write the current value of every key as a new table at ``out`` (which must not exist).
+
+    The running table keeps one set of updated rows per micro-batch; readers of a compacted copy
+    no longer pay for that history. The copy keeps the latest batch id, so it can stand in for
+    the history when the job continues writing to a fresh table.
+    """
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    current = rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    current.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def start_reviews_per_business(spark: SparkSession, source: str, table: str, checkpoint: str, **opts) -> StreamingQuery:
     """Running count of distinct reviews per business."""
     stream = review_stream(spark, source, opts.pop("max_files_per_trigger", None))

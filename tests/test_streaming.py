@@ -51,6 +51,9 @@ def test_running_counts_survive_restarts_and_late_repeats(spark, odd):
             start(spark, f"{source}/*", table, f"{table}-ckpt").awaitTermination()
     got = normalise(aggregates.current_values(spark, f"{work}/biz", ["business_id"]).collect())
     assert got == normalise(counting.reviews_per(reviews, "business_id").collect())
+    compacted = aggregates.compact(spark, f"{work}/biz", ["business_id"], f"{work}/biz-compact")
+    assert normalise(aggregates.current_values(spark, f"{work}/biz-compact", ["business_id"]).collect()) == got
+    assert compacted.count() == len(got)
     monthly = aggregates.current_values(spark, f"{work}/month", ["month"])
     want = (
         reviews.dropDuplicates(["review_id"])
