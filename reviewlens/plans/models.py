@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import tokens_alnum, tokens_lower, tokens_whitespace, word_count
+from reviewlens.functions.text import tokens_alnum, tokens_lower, tokens_space, tokens_whitespace, word_count
 from reviewlens.operators import embeddings, recommend, regression, sketches, topics, vocabulary
 from reviewlens.operators.indexing import train_val_split
 from reviewlens.plans import text
@@ -34,10 +34,23 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("review_id", "label", tokens_whitespace("text").alias("tokens"))
 
 
-def regression_split(spark: SparkSession, data_dir: str, max_words: int = text.MAX_WORDS) -> DataFrame:
-    """``(review_id, label, features, split)``: binary vectors over vocab_top, checkpointed."""
+def regression_split(
+    spark: SparkSession, data_dir: str, max_words: int = text.MAX_WORDS, vocabulary_from: str = "all"
+) -> DataFrame:
+    """``(review_id, label, features, split)``: binary vectors over vocab_top, checkpointed.
+
+    ``vocabulary_from="train"`` counts terms over training reviews only, so no validation text
+    shapes the features; the default counts all reviews.
+    """
     checkpoint_root(spark)
-    terms = vocabulary.vocabulary_list(text.vocab_index(spark, data_dir, max_words))
+    if vocabulary_from == "train":
+        reviews = read_table(spark, data_dir, "reviews")
+        train_reviews = train_val_split(reviews).where(F.col("split") == "train")
+        counts = vocabulary.term_counts(train_reviews, tokens_space("text"))
+        vocab = vocabulary.top_term_index(counts, max_words)
+    else:
+        vocab = text.vocab_index(spark, data_dir, max_words)
+    terms = vocabulary.vocabulary_list(vocab)
     docs = _labelled(spark, data_dir).withColumn(
         "tokens", F.coalesce("tokens", F.array().cast("array<string>"))
     )
@@ -216,10 +229,14 @@ PROBE_WORDS = [
 NEIGHBOURS = 5
 
 
-def _word2vec(spark: SparkSession, data_dir: str):
+def _word2vec(spark: SparkSession, data_dir: str, drop_empty: bool = False):
+    """Word2Vec over one sentence per review; ``drop_empty`` removes the "" tokens that remain
+    where a token had no letters or digits (kept by default)."""
     docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").where(F.col("text").isNotNull())
-    sentences = docs.select("review_id", tokens_alnum("text").alias("tokens"))
-    return embeddings.fit_word2vec(sentences)
+    tokens = tokens_alnum("text")
+    if drop_empty:
+        tokens = F.filter(tokens, lambda w: w != "")
+    return embeddings.fit_word2vec(docs.select("review_id", tokens.alias("tokens")))
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,25 @@ def test_topic_queries_obey_their_laws(spark, tiny):
     raw = models.topic_term_weights(spark, tiny).collect()
     assert len(raw) == 5 * min(100, len(vocab))
     assert all(r.weight >= 0 and math.isfinite(r.weight) and vocab[r.idx] == r.term for r in raw)
+
+
+def test_training_only_vocabulary_sees_no_validation_text(spark, tiny):
+    from reviewlens.functions.text import tokens_space
+    from reviewlens.operators import vocabulary
+    from reviewlens.operators.indexing import train_val_split
+    from reviewlens.sources.tables import read_table
+
+    rows = models.regression_split(spark, tiny, vocabulary_from="train")
+    reviews = train_val_split(read_table(spark, tiny, "reviews"))
+    train_terms = {r.term for r in vocabulary.term_counts(reviews.where("split = 'train'"), tokens_space("text")).collect()}
+    all_terms = {r.term for r in text.vocab_top(spark, tiny).collect()}
+    width = rows.first().features.size
+    assert width == len(train_terms) < len(all_terms)
+
+
+def test_word2vec_can_drop_empty_tokens(spark, sf001):
+    frequent = {r.word for r in text.word2vec_vocabulary(spark, sf001).collect()}
+    with_empty = {r.word for r in models._word2vec(spark, sf001).getVectors().collect()}
+    without = {r.word for r in models._word2vec(spark, sf001, drop_empty=True).getVectors().collect()}
+    assert ("" in with_empty) == ("" in frequent)
+    assert "" not in without and without == with_empty - {""}
