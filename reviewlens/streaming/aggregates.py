@@ -43,15 +43,20 @@ def start_running_aggregate(
     table: str,
     checkpoint: str,
     available_now: bool = True,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
-    """De-duplicate ``reviews`` on review_id, aggregate by ``keys`` and keep the table up to date."""
+    """De-duplicate ``reviews`` on review_id, aggregate by ``keys`` and keep the table up to date.
+
+    With ``available_now`` the job processes what has arrived and stops; otherwise it keeps
+    running and starts a micro-batch every ``interval``.
+    """
     counts = reviews.dropDuplicates(["review_id"]).groupBy(*keys).agg(*aggs)
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(_append_batches(table))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -24,8 +24,13 @@ def start_review_line_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
-    """Start ingesting Parquet files of ``(line_id, line)`` rows arriving under ``source``."""
+    """Start ingesting Parquet files of ``(line_id, line)`` rows arriving under ``source``.
+
+    With ``available_now`` the job processes what has arrived and stops; otherwise it keeps
+    running and starts a micro-batch every ``interval``.
+    """
     reader = spark.readStream.schema(REVIEW_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -45,7 +50,7 @@ def start_review_line_ingest(
         .partitionBy("status")
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -61,3 +61,25 @@ def test_running_counts_survive_restarts_and_late_repeats(spark, odd):
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("mean_stars"))
     )
     assert normalise(monthly.collect()) == normalise(want.collect())
+
+
+def test_continuous_ingest_stopped_mid_feed(spark, odd):
+    lines = read_table(spark, odd, "review_lines")
+    work = tempfile.mkdtemp(prefix="stream-continuous-")
+    source, sink, ckpt = f"{work}/in", f"{work}/sink", f"{work}/ckpt"
+    first, second = _deliver(lines, "line_id", 2)
+    first.write.parquet(f"{source}/part-0")
+    q = ingest.start_review_line_ingest(spark, f"{source}/*", sink, ckpt, available_now=False, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    second.write.parquet(f"{source}/part-1")
+    q = ingest.start_review_line_ingest(spark, f"{source}/*", sink, ckpt, available_now=False, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    classified = review_lines.classify_review_lines(lines)
+    assert normalise(ingest.ingested_reviews(spark, sink).collect()) == normalise(
+        review_lines.valid_rows(classified).collect()
+    )
+    assert normalise(ingest.quarantined_lines(spark, sink).collect()) == normalise(
+        review_lines.invalid_lines(classified).collect()
+    )
