@@ -57,3 +57,27 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_aggregations_combine_before_the_shuffle(spark, sf001):
     plan = plan_text(exploration.reviews_per_business(spark, sf001))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
+
+
+DEDUPLICATING = [
+    exploration.cohort_mean_words,
+    exploration.business_review_gap,
+    exploration.review_metrics,
+    exploration.review_tokens,
+    text.term_counts,
+    text.binary_bow,
+    distributions.hist_review_stars,
+]
+
+
+@pytest.mark.parametrize("query", DEDUPLICATING, ids=lambda q: q.__name__)
+def test_review_deduplication_is_hash_based(spark, sf001, query):
+    assert "SortAggregate" not in plan_text(query(spark, sf001))
+
+
+def test_bag_of_words_shuffles_reviews_only_to_deduplicate(spark, sf001):
+    # Both sides of the final join read the same de-duplication exchange; regrouping the
+    # looked-up tokens by review_id and the join itself add no review shuffle.
+    plan = plan_text(text.binary_bow(spark, sf001))
+    review_shuffles = re.findall(r"Exchange hashpartitioning\(review_id#\d+", plan)
+    assert len(review_shuffles) == 2
