@@ -61,25 +61,23 @@ def drop_top_terms(counts: DataFrame, num_stop: int, name: str = "term") -> Data
 def binary_bow(reviews: DataFrame, vocab: DataFrame, tokens: Column, label: Column) -> DataFrame:
     """``(review_id, label, size, indices)``: the distinct vocabulary indices of each review's tokens.
 
-    Reviews come out of de-duplication partitioned by review_id; tokens are looked up in the
-    vocabulary with a broadcast join, so regrouping them by review_id needs no further shuffle. ``vocab`` must be ``(term, idx)`` with a size bound
-    that makes it safe to broadcast; it is checkpointed so it is computed once.
+    Reviews come out of de-duplication partitioned by review_id. Their distinct tokens are
+    exploded (a review without tokens keeps one row with a null term) and looked up with a left
+    broadcast join, so unknown tokens give a null index that ``collect_list`` skips; regrouping
+    by review_id then needs no further shuffle and no join back to the reviews. ``vocab`` must
+    be ``(term, idx)`` with a size bound that makes it safe to broadcast; it is checkpointed so
+    it is computed once.
     """
     checkpoint_root(reviews.sparkSession)
     vocab = vocab.select("term", "idx").checkpoint(eager=True)
-    docs = distinct_reviews(reviews, label.alias("label"), "text").withColumn("_tokens", tokens)
-    hits = (
-        docs.select("review_id", F.explode(F.array_distinct("_tokens")).alias("term"))
-        .join(F.broadcast(vocab), "term")
-        .groupBy("review_id")
-        .agg(F.array_sort(F.collect_list("idx")).alias("indices"))
-    )
+    docs = distinct_reviews(reviews, label.alias("label"), "text")
     size = vocab.agg(F.count(F.lit(1))).scalar().cast("int")
-    return docs.select("review_id", "label").join(hits, "review_id", "left").select(
-        "review_id",
-        "label",
-        size.alias("size"),
-        F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
+    return (
+        docs.select("review_id", "label", F.explode_outer(F.array_distinct(tokens)).alias("term"))
+        .join(F.broadcast(vocab), "term", "left")
+        .groupBy("review_id", "label")
+        .agg(F.array_sort(F.collect_list("idx")).alias("indices"))
+        .select("review_id", "label", size.alias("size"), "indices")
     )
 
 

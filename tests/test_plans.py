@@ -76,8 +76,7 @@ def test_review_deduplication_is_hash_based(spark, sf001, query):
 
 
 def test_bag_of_words_shuffles_reviews_only_to_deduplicate(spark, sf001):
-    # Both sides of the final join read the same de-duplication exchange; regrouping the
-    # looked-up tokens by review_id and the join itself add no review shuffle.
+    # Regrouping the looked-up tokens by review_id reuses the de-duplication partitioning.
     plan = plan_text(text.binary_bow(spark, sf001))
     review_shuffles = re.findall(r"Exchange hashpartitioning\(review_id#\d+", plan)
-    assert len(review_shuffles) == 2
+    assert len(review_shuffles) == 1
