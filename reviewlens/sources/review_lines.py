@@ -17,8 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.text import is_blank
+from reviewlens.sources.schemas import FLAT_REVIEWS
 
 KEYS = ("review_id", "user_id", "business_id")
 VOTE_FIELDS = ("useful", "funny", "cool")
@@ -79,35 +81,36 @@ def classify_review_lines(lines: DataFrame) -> DataFrame:
         F.when(malformed, "malformed").when(missing_key, "missing_key").when(bad_type, "bad_type")
     )
 
-    def get(path: str, typ: str) -> Column:
-        return F.try_variant_get(v, path, typ)
-
     return (
         lines.where(~is_blank(line))
         .select("line_id", "line", wrapped.alias("_arr"), keyed.alias("_obj"))
         .withColumn("_v", F.try_variant_get("_arr", "$[0]", "variant"))
-        .select(
-            "line_id",
-            "line",
-            reason.alias("reason"),
-            get("$.review_id", "string").alias("review_id"),
-            get("$.user_id", "string").alias("user_id"),
-            get("$.business_id", "string").alias("business_id"),
-            get("$.stars", "double").alias("stars"),
-            F.try_to_date(get("$.date", "string"), "yyyy-MM-dd").alias("date"),
-            get("$.text", "string").alias("text"),
-            get("$.votes.useful", "bigint").alias("votes_useful"),
-            get("$.votes.funny", "bigint").alias("votes_funny"),
-            get("$.votes.cool", "bigint").alias("votes_cool"),
-            get("$.type", "string").alias("type"),
-        )
+        .select("line_id", "line", reason.alias("reason"), *_typed_fields(v))
     )
 
 
-REVIEW_COLUMNS = (
-    "review_id", "user_id", "business_id", "stars", "date", "text",
-    "votes_useful", "votes_funny", "votes_cool", "type",
-)
+def _json_path(field: str) -> str:
+    """JSON path of a flattened review field: votes_useful lives at $.votes.useful."""
+    if field.startswith("votes_"):
+        return "$.votes." + field.removeprefix("votes_")
+    return "$." + field
+
+
+def _typed_fields(v: Column) -> list[Column]:
+    """One column per field of the declared review schema, typed as the schema says."""
+    out = []
+    for field in FLAT_REVIEWS.fields:
+        path = _json_path(field.name)
+        if isinstance(field.dataType, T.DateType):
+            value = F.try_to_date(F.try_variant_get(v, path, "string"), "yyyy-MM-dd")
+        else:
+            value = F.try_variant_get(v, path, field.dataType.simpleString())
+        out.append(value.alias(field.name))
+    return out
+
+
+# Columns of a typed review row, in the order of the declared schema.
+REVIEW_COLUMNS = tuple(f.name for f in FLAT_REVIEWS.fields)
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:
