@@ -7,7 +7,10 @@ the cached ids. The ids equal those of encoding each whole text.
 
 from __future__ import annotations
 
+import os
 import re
+import sys
+import types
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,15 +19,25 @@ import numpy as np
 _UNEVEN = re.compile(r"\s\s|[\x00\x1c-\x1f]")
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
+_SPACE = "\u0120"  # how the byte-level vocabulary writes a space
+_JOINED = 20_000  # pieces encoded in one go
+
 
 class TextEncoder:
     """Encodes texts with one tokenizer file; keeps at most about ``max_pieces`` cached pieces."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 400_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 500_000):
+        # One task has one core; threads of the tokenizer's own would only contend for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._max_pieces = max_pieces
+        # Ids whose text starts with a space: in a run of pieces joined by single spaces, each
+        # piece begins at such an id, and at no other place.
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
         self._reset()
 
     def _reset(self) -> None:
@@ -35,14 +48,20 @@ class TextEncoder:
 
     def _learn(self, keys: list[str]) -> None:
         """Encode new pieces. A key is a piece that follows one space, or NUL and the literal piece."""
-        texts = [k[1:] if k[:1] == "\0" else k if k == "\n" else " " + k for k in keys]
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        first = len(self._slots)
+        literal = [k for k in keys if k[0] == "\0" or k == "\n"]
+        spaced = [k for k in keys if k[0] != "\0" and k != "\n"]
+        texts = [k.removeprefix("\0") for k in literal]
+        texts += [" " + " ".join(spaced[i : i + _JOINED]) for i in range(0, len(spaced), _JOINED)]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [np.array(e.ids, np.int32) for e in encoded]
+        run = np.concatenate([*ids[len(literal) :], np.zeros(0, np.int32)])
+        opens = np.flatnonzero(self._opens[run])
+        lengths = np.r_[[len(x) for x in ids[: len(literal)]], np.diff(opens, append=len(run))].astype(np.int64)
+        keys, first = literal + spaced, len(self._slots)
         self._slots.update(zip(keys, range(first, first + len(keys)), strict=True))
         self._starts = np.r_[self._starts, len(self._pool) + np.cumsum(lengths) - lengths]
         self._lengths = np.r_[self._lengths, lengths]
-        self._pool = np.r_[self._pool, np.fromiter((i for x in ids for i in x), np.int32, lengths.sum())]
+        self._pool = np.concatenate([self._pool, *ids])
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order (null: empty), and the number of ids of each text."""
@@ -79,3 +98,15 @@ def with_end(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarra
     keep[np.cumsum(sizes + 1) - 1] = False
     out[keep] = ids
     return out, sizes + 1
+
+
+def worker_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder that this Python process keeps from task to task, with its cached pieces.
+
+    Code shipped with the tasks gets fresh globals in each of them, so the encoder lives in a
+    module registered for the process.
+    """
+    store = sys.modules.setdefault("reviewlens_worker_store", types.ModuleType("reviewlens_worker_store"))
+    if tokenizer_file not in vars(store):
+        vars(store)[tokenizer_file] = TextEncoder(tokenizer_file)
+    return vars(store)[tokenizer_file]

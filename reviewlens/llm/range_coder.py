@@ -26,6 +26,10 @@ _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
 _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 _TRUST = 7  # largest confidence
+# Indexed by the old confidence, plus 8 if the proposal was right: a right one gains confidence, a
+# wrong one loses half and makes way for the new id once it has none to lose.
+_NEXT_TRUST = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7])
+_KEEPS = np.array([False, False, *[True] * 14])
 
 
 class CorruptBlock(ValueError):
@@ -38,8 +42,8 @@ class _Model:
     def __init__(self, lanes: int, vocabulary: int):
         self.counts = np.ones(vocabulary, np.int64)
         self.seen: list[np.ndarray] = []
-        self.after_one = np.zeros(vocabulary, np.int32)
-        self.after_two = np.zeros(1 << _CONTEXT_BITS, np.int32)
+        self.after_one = np.zeros(vocabulary, np.int64)
+        self.after_two = np.zeros(1 << _CONTEXT_BITS, np.int64)
         self.outcomes = np.tile(np.array([2.0, 1.0, 2.0]), (2 * (_TRUST + 1) ** 2, 1))
         self.one = np.zeros(lanes, np.int64)
         self.two = np.zeros(lanes, np.int64)
@@ -58,31 +62,32 @@ class _Model:
         self.sizes = self.counts.astype(np.uint64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each lane's two proposed ids, and the limits of the three shares of its mixture."""
+        """Each lane's two proposed ids, and where its row of ``self.limits`` begins."""
         self.context = (self.two * 40503 + self.one * 7919) & ((1 << _CONTEXT_BITS) - 1)
-        self.entry_two, self.entry_one = self.after_two[self.context], self.after_one[self.one]
-        guess_two, guess_one = self.entry_two >> 3, self.entry_one >> 3
-        self.state = ((self.entry_two & 7) << 3) + (self.entry_one & 7) + 64 * (guess_two == guess_one)
+        self.entry_two, self.entry_one = self.after_two.take(self.context), self.after_one.take(self.one)
+        self.guess_two, self.guess_one = self.entry_two >> 3, self.entry_one >> 3
+        self.state = ((self.entry_two & 7) << 3) + (self.entry_one & 7)
+        self.state += (self.guess_two == self.guess_one) * 64
         room = (1 << _WEIGHT_BITS) - 3
-        share = np.cumsum(self.outcomes[:, :2], axis=1) / self.outcomes.sum(axis=1, keepdims=True)
+        share = np.cumsum(self.outcomes[:, :2], axis=1) * (room / self.outcomes.sum(axis=1, keepdims=True))
         limits = np.zeros((len(share), 4), np.uint64)
-        limits[:, 1:3] = (share * room).astype(np.uint64) + np.array([1, 2], np.uint64)
+        limits[:, 1:3] = share.astype(np.uint64) + np.array([1, 2], np.uint64)
         limits[:, 3] = 1 << _WEIGHT_BITS
-        return guess_two, guess_one, limits[self.state]
+        self.limits = limits.reshape(-1)
+        self.shares = np.diff(limits.reshape(-1), append=np.uint64(0))
+        return self.guess_two, self.guess_one, self.state * 4
 
     def update(self, ids: np.ndarray, part: np.ndarray) -> None:
         """Learn the coded ids; where lanes share a context, the last lane's entry stays."""
         hits = np.bincount(self.state * 3 + part, minlength=self.outcomes.size)
         self.outcomes += hits.reshape(self.outcomes.shape)
-        for table, at, entry in (
-            (self.after_two, self.context, self.entry_two),
-            (self.after_one, self.one, self.entry_one),
+        for table, at, entry, guess in (
+            (self.after_two, self.context, self.entry_two, self.guess_two),
+            (self.after_one, self.one, self.entry_one, self.guess_one),
         ):
-            trust, right = entry & 7, (entry >> 3) == ids
-            keep = right | (trust > 1)
-            trust = np.where(right, np.minimum(trust + 1, _TRUST), np.where(keep, trust >> 1, 1))
-            table[at] = (np.where(keep, entry >> 3, ids) << 3) | trust
-        self.two, self.one = self.one, ids.astype(np.int64)
+            now = (entry & 7) + (guess == ids) * 8
+            table[at] = np.where(_KEEPS.take(now), guess, ids) * 8 + _NEXT_TRUST.take(now)
+        self.two, self.one = self.one, ids
         self.seen.append(ids)
         self.step += 1
         if self.step & (self.step - 1) == 0 or self.step % 16 == 0:
@@ -109,24 +114,23 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> tuple[bytes, int]:
     if not len(ids):
         return b"", check
     lanes, steps = _shape(len(ids))
-    grid = np.zeros(lanes * steps, np.int32)
+    grid = np.zeros(lanes * steps, np.int64)
     grid[: len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(lanes, vocabulary)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL)
     sent_by, sent = [], []
     for now in grid:
-        guess_two, guess_one, limits = model.predict()
-        part = np.where(now == guess_two, 0, np.where(now == guess_one, 1, 2))
-        start = np.take_along_axis(limits, part[:, None], 1)[:, 0]
-        end = np.take_along_axis(limits, part[:, None] + 1, 1)[:, 0]
-        unit = width >> np.uint64(_WEIGHT_BITS)
-        low += unit * start
-        width = unit * (end - start)
+        guess_two, guess_one, row = model.predict()
+        missed = now != guess_two
+        part = missed * (1 + (now != guess_one))
+        width >>= np.uint64(_WEIGHT_BITS)
+        low += width * model.limits.take(row + part)
+        width *= model.shares.take(row + part)
         rest = np.flatnonzero(part == 2)
-        unit = width[rest] // model.below[-1]
-        low[rest] += unit * model.below[now[rest]]
-        width[rest] = unit * model.sizes[now[rest]]
+        unit, own = width.take(rest) // model.below[-1], now.take(rest)
+        low[rest] += unit * model.below.take(own)
+        width[rest] = unit * model.sizes.take(own)
         due, wider = _shift(low, width)
         sent_by.append(due)
         sent.append((low[due] >> _WORD).astype(np.uint32))
@@ -161,22 +165,22 @@ def decode_block(data: bytes, n: int, check: int, vocabulary: int) -> np.ndarray
         low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL)
         grid = np.empty((steps, lanes), np.int32)
         for step in range(steps):
-            guess_two, guess_one, limits = model.predict()
-            unit = width >> np.uint64(_WEIGHT_BITS)
-            value = (code - low) // unit
-            part = (value >= limits[:, 1]).astype(np.int64) + (value >= limits[:, 2])
-            start = np.take_along_axis(limits, part[:, None], 1)[:, 0]
-            end = np.take_along_axis(limits, part[:, None] + 1, 1)[:, 0]
-            low += unit * start
-            width = unit * (end - start)
+            guess_two, guess_one, row = model.predict()
+            width >>= np.uint64(_WEIGHT_BITS)
+            ahead = code - low
+            part = (ahead >= width * model.limits.take(row + 1)) + (
+                ahead >= width * model.limits.take(row + 2)
+            ).astype(np.int64)
+            low += width * model.limits.take(row + part)
+            width *= model.shares.take(row + part)
             now = np.where(part == 0, guess_two, guess_one)
             rest = np.flatnonzero(part == 2)
-            unit = width[rest] // model.below[-1]
-            value = np.minimum((code[rest] - low[rest]) // unit, model.below[-1] - np.uint64(1))
+            unit = width.take(rest) // model.below[-1]
+            value = np.minimum((code.take(rest) - low.take(rest)) // unit, model.below[-1] - np.uint64(1))
             found = np.searchsorted(model.below, value, "right") - 1
             now[rest] = found
-            low[rest] += unit * model.below[found]
-            width[rest] = unit * model.sizes[found]
+            low[rest] += unit * model.below.take(found)
+            width[rest] = unit * model.sizes.take(found)
             due, wider = _shift(low, width)
             if at + len(due) > len(stream):
                 raise CorruptBlock("block is cut short")
