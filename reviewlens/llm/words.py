@@ -77,10 +77,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(
+    hashes: np.ndarray, counts: np.ndarray, width: int, short_texts: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of ``width`` words inside one text, and each window's text number.
 
-    A text with some words, but fewer than ``width``, gives its whole sequence as one window.
+    A text with some words, but fewer than ``width``, gives its whole sequence as one window, or
+    none if ``short_texts`` is false.
     """
     text = np.repeat(np.arange(len(counts)), counts)
     out, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -93,7 +96,7 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.nda
         inside = text[:last] == text[width - 1 :]
         out, owner = mix(out[inside]), text[:last][inside]
     short = np.flatnonzero((counts > 0) & (counts < width))
-    if len(short):
+    if len(short) and short_texts:
         starts = np.cumsum(counts) - counts
         whole = np.zeros(len(short), np.uint64)
         for i in range(width - 1):
