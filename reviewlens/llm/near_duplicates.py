@@ -10,12 +10,12 @@ works in regions around pivot documents:
    document enters a region for each of its rarest shingles, as many as it takes for two linked
    documents to share at least one: that replicates documents at a border to every region that may
    hold a partner.
-3. Each region has a pivot. A document is measured against the pivots of its largest and its smallest
-   region, and joins the class of one in reach; a few rounds with other pivots leave little open.
+3. Each region has a few pivots. A document is measured against those of its largest region and one of
+   its smallest, and joins the class of each in reach.
 4. The regions are then built anew from the classes: only shingles that several classes hold count as
    shared, so all but the documents at a border between classes leave. Those are measured against
-   their regions' pivots, and pairs whose two distances the triangle inequality allows to link are
-   compared.
+   their regions' pivots, and pairs are compared if the triangle inequality over the two
+   distances, and the shingles that are left from where they meet, allow a link.
 
 Shingles travel as packed arrays, one for each slice of hash values, so a shingle that a third of
 all documents share costs no more than others. No step lists the pairs inside a class, and no
@@ -34,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.words import mix, runs, shingles, word_hashes
@@ -42,7 +42,7 @@ from reviewlens.session import checkpoint_root, shuffle_partitions, table_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-STAR_ROUNDS = 3
+PIVOTS = 8
 
 _BITS = np.uint64(48)  # of a shingle's hash that are kept
 _RUN_ROWS = 1 << 16  # texts of a run, whose number shares a 64-bit word with the hash
@@ -216,40 +216,28 @@ def _measured(pairs: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame
     )
 
 
-def _alike(n: str, m: str, min_percent: int) -> Column:
-    """Whether sets of these sizes can link at all."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * min_percent
-
-
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, c): the class of every node under the links found so far."""
-    return nodes.select("node").join(components(links), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("c")
-    ).checkpoint()
-
-
 def _star_links(nodes: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Links with pivots, the classes that they make, and the regions that still hold several classes.
+    """Links with pivots, the classes that they make, and the nodes whose regions hold several classes.
 
-    In each round every open region has one pivot, and a document is measured against two of those
-    it meets: that of its largest region, which many share, and that of its smallest.
+    A region has a pivot for every doubling of its size, up to ``PIVOTS``. A document is measured
+    against those of its largest region, which many documents share, and one of its smallest.
     """
-    members = nodes.select("node", "n", F.explode("regions").alias("region")).checkpoint()
-    classes, links = nodes.select("node", F.col("node").alias("c")), None
-    for turn in range(STAR_ROUNDS + 1):
-        placed = members.join(classes, "node")
-        pivot = F.min_by(F.struct("node", "n", "c"), F.xxhash64("node", F.lit(turn))).alias("p")
-        open_ = placed.groupBy("region").agg(F.count(F.lit(1)).alias("f"), F.min("c").alias("low"), F.max("c").alias("high"), pivot)
-        near = placed.join(open_.where("low < high").select("region", "f", "p"), "region")
-        if turn == STAR_ROUNDS:
-            return links, classes, near.select("node").distinct()
-        choice = F.struct("f", F.col("p.node").alias("pivot"))
-        near = near.where(F.col("c") != F.col("p.c")).where(_alike("n", "p.n", min_percent))
-        near = near.groupBy("node").agg(F.array(F.max(choice), F.min(choice)).alias("two"))
-        pairs = near.select(F.col("node").alias("a"), F.explode("two.pivot").alias("b")).distinct()
-        found = _measured(pairs, nodes, min_percent).where("linked").select("a", "b")
-        links = (found if links is None else links.union(found)).checkpoint()
-        classes = _classes(nodes, links)
+    members = nodes.select("node", F.explode("regions").alias("region")).checkpoint()
+    pivots = [F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(PIVOTS)]
+    regions = members.groupBy("region").agg(F.count(F.lit(1)).alias("f"), *pivots).where("f > 1")
+    some = F.slice(F.array(*[f"p{i}" for i in range(PIVOTS)]), F.lit(1), F.least(F.lit(PIVOTS), F.ceil(F.log2("f")).cast("int")))
+    near = members.join(regions.select("region", F.struct("f", some.alias("pivots")).alias("r")), "region")
+    near = near.groupBy("node").agg(F.max("r").alias("large"), F.min("r").alias("small"))
+    pairs = near.select(
+        F.col("node").alias("a"), F.explode(F.concat("large.pivots", F.slice("small.pivots", 1, 1))).alias("b")
+    ).where("a != b").distinct()
+    links = _measured(pairs, nodes, min_percent).where("linked").select("a", "b").checkpoint()
+    classes = nodes.select("node").join(components(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("c")
+    ).checkpoint()
+    placed = members.join(classes, "node")
+    mixed = placed.groupBy("region").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
+    return links, classes, placed.join(mixed, "region").select("node").distinct()
 
 
 def _links(nodes: DataFrame, min_percent: int) -> DataFrame:
@@ -263,17 +251,21 @@ def _links(nodes: DataFrame, min_percent: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("f", "region"))).alias("by_rarity")
     )
     spare = F.size("by_rarity") - F.ceil(F.col("n") * min_percent / 100).cast("int")
-    border = shared.where(spare >= 0).select("node", "n", "c", F.explode(F.slice("by_rarity", F.lit(1), spare + 1)).alias("r"))
-    border = border.select("node", "n", "c", "r.region").checkpoint()
+    border = shared.where(spare >= 0).select(
+        "node", "n", "c", F.size("by_rarity").alias("m"), F.posexplode(F.slice("by_rarity", F.lit(1), spare + 1)).alias("at", "r")
+    )
+    # ``left`` counts the shingles from here on: all that two documents meeting here can share.
+    border = border.select("node", "n", "c", "r.region", (F.col("m") - F.col("at")).alias("left")).checkpoint()
     pivots = border.groupBy("region").agg(F.min("node").alias("pivot"), F.min("c").alias("low"), F.max("c").alias("high"))
     border = border.join(pivots.where("low < high").select("region", "pivot"), "region")
     measured = _measured(border.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), nodes, min_percent)
     border = border.join(measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance"), ["node", "pivot"], "left")
-    border = border.select("region", "node", "n", "c", F.coalesce("distance", F.lit(0.0)).alias("d")).checkpoint()
+    border = border.select("region", "node", "n", "c", "left", F.coalesce("distance", F.lit(0.0)).alias("d")).checkpoint()
     # By the triangle inequality, two linked documents are about as far from their region's pivot.
     window = F.abs(F.col("d") - F.col("d_2")) <= 1 - min_percent / 100 + 1e-9
-    other = border.select("region", *[F.col(x).alias(f"{x}_2") for x in ("node", "n", "d", "c")])
-    rest = border.join(other, "region").where((F.col("c") < F.col("c_2")) & window & _alike("n", "n_2", min_percent))
+    other = border.select("region", *[F.col(x).alias(f"{x}_2") for x in ("node", "n", "d", "c", "left")])
+    enough = F.least("left", "left_2") * (100 + min_percent) >= (F.col("n") + F.col("n_2")) * min_percent
+    rest = border.join(other, "region").where((F.col("c") < F.col("c_2")) & window & enough)
     rest = rest.select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct()
     return links.union(_measured(rest, nodes, min_percent).where("linked").select("a", "b"))
 
