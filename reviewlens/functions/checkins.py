@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A slot key: day 0-6, a hyphen, hour 0-23, without padding.
-SLOT_PATTERN = r"^([0-6])-([0-9]|1[0-9]|2[0-3])$"
+# A slot key: day 0-6, a hyphen, hour 0-23, without padding or anything after it.
+SLOT_PATTERN = r"^([0-6])-([0-9]|1[0-9]|2[0-3])\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -28,7 +28,7 @@ def fit_fpgrowth(baskets_df: DataFrame, support: float, num_partitions: int | No
     Returns the model and the basket count.
     """
     n = baskets_df.count()
-    threshold = support_threshold(n, support)
+    threshold = max(1, support_threshold(n, support))
     fp = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / max(n, 1), minConfidence=0.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

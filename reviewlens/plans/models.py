@@ -19,10 +19,14 @@ from reviewlens.session import checkpoint_root
 from reviewlens.sources.tables import distinct_reviews, read_table
 
 
+# Partitions of model input. Fits draw samples and starting values by partition, so the number and
+# the rows' places are fixed: a fit doesn't follow the cluster's size.
+MODEL_PARTITIONS = 32
+
+
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread model input over every task slot: fits are CPU-bound, and adaptive execution may
-    have coalesced a small input into a few partitions."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    """Deal model input out by review_id, in order, over ``MODEL_PARTITIONS`` partitions."""
+    return df.repartition(MODEL_PARTITIONS, "review_id").sortWithinPartitions("review_id")
 
 
 # --- funny-vote regression -------------------------------------------------------------------
@@ -68,7 +72,8 @@ def _val(split: DataFrame) -> DataFrame:
 
 def constant_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of predicting the most common training funny-vote count for every validation review."""
-    rows = train_val_split(_labelled(spark, data_dir).select("review_id", "label"))
+    reviews = read_table(spark, data_dir, "reviews")
+    rows = train_val_split(distinct_reviews(reviews, text.funny_label().alias("label")).where(F.col("label").isNotNull()))
     scored = regression.constant_predictions(rows.where(F.col("split") == "train"), _val(rows))
     err = regression.regression_error(scored)
     mode = regression.most_common_label(rows.where(F.col("split") == "train")).scalar()
@@ -181,9 +186,12 @@ def als_top_n_recommendations(spark: SparkSession, data_dir: str, rank: int = RA
     """For every reviewing user, the n unreviewed businesses with the highest predicted stars."""
     enc = _spread(_encoded(spark, data_dir)).checkpoint(eager=True)
     model = recommend.als(rank).fit(enc)
-    top = recommend.top_n_unrated(model, enc, n)
     users = enc.select("user", "user_id").distinct()
     items = enc.select("item", "business_id").distinct()
+    # A review without stars trains nothing, but its business isn't news to the user either.
+    reviews = read_table(spark, data_dir, "reviews").select("user_id", "business_id").distinct()
+    reviewed = reviews.join(users, "user_id").join(items, "business_id").select("user", "item")
+    top = recommend.top_n_unrated(model, reviewed, n)
     return top.join(users, "user").join(items, "item").select("user_id", "rank", "business_id", "prediction")
 
 
