@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.benchmark_overlap import find_overlap
@@ -20,18 +20,20 @@ from reviewlens.llm.personal_data import redact
 from reviewlens.llm.quality import assess
 from reviewlens.session import table_dir
 
-# Whole rows travel as one column, so that no column of theirs can clash with a stage's own.
-_ROW = F.struct("*").alias("_row")
+
+def _row() -> Column:
+    """The whole row as one column, so that none of its columns can clash with a stage's own."""
+    return F.struct("*").alias("_row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return assess(docs.select(_ROW, "text")).where("kept").select("_row.*")
+    return assess(docs.select(_row(), "text")).where("kept").select("_row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies."""
-    numbered = docs.select(_ROW, "text", F.monotonically_increasing_id().alias("_number"))
+    numbered = docs.select(_row(), "text", F.monotonically_increasing_id().alias("_number"))
     first = find_near_duplicates(numbered, key="_number").where("first_of_component").select("_number")
     return numbered.drop("text").join(first, "_number", "left_semi").select("_row.*")
 
@@ -39,7 +41,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    judged = find_overlap(docs.select(_ROW, "doc_id", "text"), benchmark)
+    judged = find_overlap(docs.select(_row(), "doc_id", "text"), benchmark)
     return judged.where("not contaminated").select("_row.*")
 
 
