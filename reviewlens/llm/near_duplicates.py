@@ -14,7 +14,7 @@ works in regions around pivot documents:
    its smallest, and joins the class of each in reach.
 4. The regions are then built anew from the classes: only shingles that several classes hold count as
    shared, so all but the documents at a border between classes leave. Those are measured against
-   their regions' pivots, and pairs are compared if the triangle inequality over the two
+   their regions' pivots, whose classes they may join; pairs still apart are compared if the triangle inequality over the two
    distances, and the shingles that are left from where they meet, allow a link.
 
 Shingles travel as packed arrays, one for each slice of hash values, so a shingle that a third of
@@ -51,7 +51,7 @@ _PACKED = "slice int, rows binary, sizes binary, counts binary, hashes binary, o
 _SHARED = "slice int, rows binary, counts binary, hashes binary, held binary, own binary, keys binary, sizes binary"
 _NODES = (
     "row bigint, key bigint, n_shingles bigint, set_1 bigint, set_2 bigint, "
-    "shared array<bigint>, regions array<bigint>"
+    "shared array<bigint>, regions array<bigint>, central double"
 )
 _NO_KEY = np.iinfo(np.int64).min
 
@@ -159,8 +159,9 @@ def _nodes(shared: DataFrame, slices: int, min_percent: int) -> DataFrame:
         sizes = _joined(frames, "sizes", "<i4").astype(np.int64)
         rows = np.repeat(_joined(frames, "rows", "<i8"), _joined(frames, "counts", "<i4"))
         hashes = _unpack(b"".join(x for f in frames for x in f["hashes"])).astype(np.int64)
-        order = np.lexsort((hashes, _joined(frames, "held", "<u2"), rows))
-        hashes, rows = hashes[order], rows[order]
+        held = _joined(frames, "held", "<u2")
+        order = np.lexsort((hashes, held, rows))
+        hashes, rows, held = hashes[order], rows[order], held[order]
         start, end = np.searchsorted(rows, own), np.searchsorted(rows, own, "right")
         least = _least_overlap(sizes, min_percent)
         out = []
@@ -168,13 +169,14 @@ def _nodes(shared: DataFrame, slices: int, min_percent: int) -> DataFrame:
             shared, n = hashes[start[i] : end[i]], int(sizes[i])
             key = None if keys[i] == _NO_KEY else int(keys[i])
             if not n or len(shared) < least[i]:
-                out.append((int(own[i]), key, n, None, None, None, None))
+                out.append((int(own[i]), key, n, None, None, None, None, None))
             else:
                 # Shingles that no other document holds come first in the order of rarity.
                 regions = shared[: n - int(least[i]) + 1 - (n - len(shared))]
                 marks = mix(shared.astype(np.uint64))
                 one, two = (int(own[i]), -1) if len(shared) < n else (int(marks.sum().view(np.int64)), int(mix(marks + np.uint64(1)).sum().view(np.int64)))
-                out.append((int(own[i]), key, n, one, two, np.sort(shared), regions))
+                central = float(held[start[i] : end[i]].sum(dtype=np.int64)) / n
+                out.append((int(own[i]), key, n, one, two, np.sort(shared), regions, central))
             if len(out) == 2000 or i == len(own) - 1:
                 frame = pd.DataFrame(out, columns=[c.split(" ")[0] for c in _NODES.split(", ")])
                 yield frame.astype({"key": "Int64", "set_1": "Int64", "set_2": "Int64"})
@@ -216,14 +218,22 @@ def _measured(pairs: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame
     )
 
 
+def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, c): the class that the links put each node in."""
+    known = nodes.select("node").join(components(links), "node", "left")
+    return known.select("node", F.coalesce("component", "node").alias("c")).checkpoint()
+
+
 def _star_links(nodes: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Links with pivots, the classes that they make, and the nodes whose regions hold several classes.
 
-    A region has a pivot for every doubling of its size, up to ``PIVOTS``. A document is measured
-    against those of its largest region, which many documents share, and one of its smallest.
+    A region has a pivot for every doubling of its size, up to ``PIVOTS``. The first is its most
+    central document, whose shingles the most documents hold; the others are drawn by hash. A document
+    is measured against those of its largest region, which many documents share, and one of its smallest.
     """
-    members = nodes.select("node", F.explode("regions").alias("region")).checkpoint()
-    pivots = [F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(PIVOTS)]
+    members = nodes.select("node", "central", F.explode("regions").alias("region")).checkpoint()
+    pivots = [F.max_by("node", F.struct("central", "node")).alias("p0")]
+    pivots += [F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(1, PIVOTS)]
     regions = members.groupBy("region").agg(F.count(F.lit(1)).alias("f"), *pivots).where("f > 1")
     some = F.slice(F.array(*[f"p{i}" for i in range(PIVOTS)]), F.lit(1), F.least(F.lit(PIVOTS), F.ceil(F.log2("f")).cast("int")))
     near = members.join(regions.select("region", F.struct("f", some.alias("pivots")).alias("r")), "region")
@@ -232,9 +242,7 @@ def _star_links(nodes: DataFrame, min_percent: int) -> tuple[DataFrame, DataFram
         F.col("node").alias("a"), F.explode(F.concat("large.pivots", F.slice("small.pivots", 1, 1))).alias("b")
     ).where("a != b").distinct()
     links = _measured(pairs, nodes, min_percent).where("linked").select("a", "b").checkpoint()
-    classes = nodes.select("node").join(components(links), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("c")
-    ).checkpoint()
+    classes = _classes(nodes, links)
     placed = members.join(classes, "node")
     mixed = placed.groupBy("region").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
     return links, classes, placed.join(mixed, "region").select("node").distinct()
@@ -244,21 +252,26 @@ def _links(nodes: DataFrame, min_percent: int) -> DataFrame:
     """Links (a, b) that connect all nodes of a class."""
     links, classes, open_ = _star_links(nodes, min_percent)
     # The same join again, now between classes: only shingles of several classes count as shared.
-    held = nodes.join(open_, "node").join(classes, "node").select("node", "n", "c", F.explode("shared").alias("region"))
+    held = nodes.join(open_, "node").join(classes, "node").select(
+        "node", "n", "c", "central", F.explode("shared").alias("region")
+    )
     held = held.checkpoint()
     mixed = held.groupBy("region").agg(F.count(F.lit(1)).alias("f"), F.min("c").alias("low"), F.max("c").alias("high"))
-    shared = held.join(mixed.where("low < high").select("region", "f"), "region").groupBy("node", "n", "c").agg(
+    shared = held.join(mixed.where("low < high").select("region", "f"), "region").groupBy("node", "n", "c", "central").agg(
         F.sort_array(F.collect_list(F.struct("f", "region"))).alias("by_rarity")
     )
     spare = F.size("by_rarity") - F.ceil(F.col("n") * min_percent / 100).cast("int")
     border = shared.where(spare >= 0).select(
-        "node", "n", "c", F.size("by_rarity").alias("m"), F.posexplode(F.slice("by_rarity", F.lit(1), spare + 1)).alias("at", "r")
+        "node", "n", "c", "central", F.size("by_rarity").alias("m"), F.posexplode(F.slice("by_rarity", F.lit(1), spare + 1)).alias("at", "r")
     )
     # ``left`` counts the shingles from here on: all that two documents meeting here can share.
-    border = border.select("node", "n", "c", "r.region", (F.col("m") - F.col("at")).alias("left")).checkpoint()
-    pivots = border.groupBy("region").agg(F.min("node").alias("pivot"), F.min("c").alias("low"), F.max("c").alias("high"))
+    border = border.select("node", "n", "c", "central", "r.region", (F.col("m") - F.col("at")).alias("left")).checkpoint()
+    pivots = border.groupBy("region").agg(F.max_by("node", F.struct("central", "node")).alias("pivot"), F.min("c").alias("low"), F.max("c").alias("high"))
     border = border.join(pivots.where("low < high").select("region", "pivot"), "region")
-    measured = _measured(border.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), nodes, min_percent)
+    measured = _measured(border.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), nodes, min_percent).checkpoint()
+    # Links with these pivots join classes too, which leaves fewer pairs to compare.
+    links = links.union(measured.where("linked").select("a", "b")).checkpoint()
+    border = border.drop("c").join(_classes(nodes, links), "node")
     border = border.join(measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance"), ["node", "pivot"], "left")
     border = border.select("region", "node", "n", "c", "left", F.coalesce("distance", F.lit(0.0)).alias("d")).checkpoint()
     # By the triangle inequality, two linked documents are about as far from their region's pivot.
@@ -294,8 +307,8 @@ def find_near_duplicates(
     sets = table.where("set_1 is not null").groupBy(*same).agg(
         F.min("row").alias("row"), F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
     ).checkpoint()
-    nodes = sets.select("row").join(table.select("row", "n_shingles", "shared", "regions"), "row")
-    nodes = nodes.toDF("node", "n", "shared", "regions").checkpoint()
+    nodes = sets.select("row").join(table.select("row", "n_shingles", "shared", "regions", "central"), "row")
+    nodes = nodes.toDF("node", "n", "shared", "regions", "central").checkpoint()
     classes = components(_links(nodes, min_percent))
     known = sets.join(classes, sets["row"] == classes["node"], "left").withColumn("c", F.coalesce("component", "row"))
     firsts = known.groupBy("c").agg(F.min("first").alias("first"))
