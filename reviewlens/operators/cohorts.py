@@ -47,8 +47,12 @@ def cohort_sizes(reviewers: DataFrame, names: DataFrame, cohorts: Sequence[str]
 
 
 def cohort_reviews(reviews: DataFrame, members: DataFrame) -> DataFrame:
-    """``(cohort, review_id, user_id, text)`` for each review written by a cohort member."""
-    return distinct_reviews(reviews, "user_id", "text").join(members, "user_id").select(
+    """``(cohort, review_id, user_id, text)`` for each review written by a cohort member.
+
+    Other users' reviews leave before the texts are shuffled to find repeated rows.
+    """
+    written = reviews.join(members.select("user_id").distinct(), "user_id", "left_semi")
+    return distinct_reviews(written, "user_id", "text").join(members, "user_id").select(
         "cohort", "review_id", "user_id", "text"
     )
 

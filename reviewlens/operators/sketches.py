@@ -5,17 +5,11 @@ Each keeps a small mergeable summary per task, so only summaries are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import ship_by_value
-
-ship_by_value(__name__)
-
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = 12, name: str = "approx") -> DataFrame:
     """HyperLogLog estimate of distinct ``value`` per ``group``.
@@ -35,32 +29,14 @@ def approx_quantiles(values: DataFrame, value: str | Column, qs: Sequence[float]
     )
 
 
-def heavy_hitters(tokens: DataFrame, col: str, k: int, capacity: int = 2000) -> DataFrame:
+def frequent_terms(tokens: DataFrame, col: str, k: int, capacity: int = 10_000) -> DataFrame:
     """Approximate k most frequent tokens ``(rank, term, n_est)`` of an array column.
 
-    Each task counts its own tokens and keeps a Misra-Gries summary of ``capacity`` counters
-    (counts minus the (capacity+1)-th largest). Summaries add up across tasks, each estimate
-    undercounts by at most N / (capacity + 1) for N tokens in total, and every token more
-    frequent than that is in the merged summary.
+    Spark's frequent-items sketch tracks at most ``capacity`` tokens a task; a larger capacity
+    gives closer estimates.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        for pdf in batches:
-            arrays = [a for a in pdf[col] if a is not None and len(a)]
-            if arrays:
-                parts.append(pd.Series(np.concatenate(arrays)).value_counts())
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        if len(counts) > capacity:
-            cut = int(np.sort(counts.to_numpy())[::-1][capacity])
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"term": counts.index.astype(str), "n": counts.to_numpy(dtype=np.int64)})
-
-    merged = (
-        tokens.select(col).mapInPandas(summarise, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_est"))
+    found = tokens.select(F.explode(col).alias("term")).agg(F.expr(f"approx_top_k(term, {k}, {capacity})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("n"), t["item"].alias("term"))))
+    return found.select(F.posexplode(ordered).alias("pos", "t")).select(
+        (F.col("pos") + 1).alias("rank"), "t.term", (-F.col("t.n")).alias("n_est")
     )
-    top = merged.orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k)
-    w = Window.orderBy(F.col("n_est").desc(), F.col("term").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", F.col("n_est").cast("bigint"))

@@ -11,29 +11,30 @@ from reviewlens.sources import review_lines
 from reviewlens.sources.tables import read_table
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    base = table_dir(spark, "review_delivery")
-    return review_lines.ingest_review_lines(
-        read_table(spark, data_dir, "review_lines"), f"{base}/reviews", f"{base}/quarantine"
-    )
+def _ingest(spark: SparkSession, data_dir: str, path: str | None) -> str:
+    """Store the delivery under ``path``, by default a new folder, and return the path."""
+    path = path or table_dir(spark, "review_delivery")
+    lines = read_table(review_lines.accepting_repeated_names(spark), data_dir, "review_lines")
+    review_lines.write_review_lines(lines, path)
+    return path
 
 
-def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_review_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Typed review rows of every valid raw line (written as a table, invalid lines quarantined)."""
-    return _ingest(spark, data_dir)[0]
+    return review_lines.ingested_reviews(spark, _ingest(spark, data_dir, path))
 
 
-def validate_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_review_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every non-blank raw line that cannot be loaded, with the first reason (the quarantine table)."""
-    return _ingest(spark, data_dir)[1]
+    return review_lines.quarantined_lines(spark, _ingest(spark, data_dir, path))
 
 
-def merge_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_review_delivery(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Upsert the valid delivered reviews into the de-duplicated stored reviews; write and return it."""
-    delivered, _ = _ingest(spark, data_dir)
+    delivered = ingest_review_lines(spark, data_dir)
     stored = review_ops.dedup_reviews(read_table(spark, data_dir, "reviews"))
     merged = review_ops.merge_delivery(stored, delivered)
-    return review_ops.write_table(merged, table_dir(spark, "merged_reviews"))
+    return review_ops.write_table(merged, path or table_dir(spark, "merged_reviews"))
 
 
 _T = "json_type(j, '$.{}')"

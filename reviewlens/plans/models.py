@@ -278,7 +278,7 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Approximate most frequent lower-cased terms with estimated counts (Misra-Gries summaries)."""
+    """Approximate most frequent lower-cased terms with estimated counts (frequent-items sketch)."""
     docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text")
     tokens = docs.select(tokens_lower("text").alias("tokens"))
-    return sketches.heavy_hitters(tokens, "tokens", k)
+    return sketches.frequent_terms(tokens, "tokens", k)

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import ingest as ingest_sql
 from reviewlens.session import table_dir
+from reviewlens.sources import review_lines
 from reviewlens.streaming import aggregates, ingest
 
 
 def stream_ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw review-line feed continuously; valid rows form the review table."""
     base = table_dir(spark, "stream_ingest_review_lines")
-    q = ingest.start_review_line_ingest(spark, f"{data_dir}/review_lines*.parquet", f"{base}/sink", f"{base}/checkpoint")
+    own = review_lines.accepting_repeated_names(spark)
+    q = ingest.start_review_line_ingest(own, f"{data_dir}/review_lines*.parquet", f"{base}/sink", f"{base}/checkpoint")
     q.awaitTermination()
-    return ingest.ingested_reviews(spark, f"{base}/sink")
+    return review_lines.ingested_reviews(spark, f"{base}/sink")
 
 
 def stream_reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,14 @@ example, ``"stars": "4.0"`` can be told from ``"stars": 4.0``. ``try_parse_json`
 the first JSON value, so "exactly one value" is checked by parsing the line inside two
 wrappers, ``[line]`` and ``{"k":line}``: trailing content after the first value breaks at
 least one of them.
+
+Spark's parser refuses objects that repeat a field name, which are valid JSON. Use a session from
+``accepting_repeated_names`` to load them; the last value then counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +33,14 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def accepting_repeated_names(spark: SparkSession) -> SparkSession:
+    """A session beside the caller's, whose own settings stay as they are, for reading deliveries."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return own
+
+
 def _type_of(v: Column, path: str) -> Column:
     """JSON type of ``path``: null when absent, 'VOID' for JSON null, else the variant type name."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -113,26 +124,37 @@ def _typed_fields(v: Column) -> list[Column]:
 REVIEW_COLUMNS = tuple(f.name for f in FLAT_REVIEWS.fields)
 
 
-def valid_rows(classified: DataFrame) -> DataFrame:
-    """Typed review rows of the valid lines, keyed by line_id."""
-    return classified.where(F.col("reason").isNull()).select("line_id", *REVIEW_COLUMNS)
+_STORED = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())]
+    + FLAT_REVIEWS.fields
+    + [T.StructField("status", T.StringType())]
+)
+
 
+def by_status(classified: DataFrame) -> DataFrame:
+    """Rows to store partitioned by ``status``: 'valid' ones typed, 'quarantine' ones as delivered."""
+    valid = F.col("reason").isNull()
+    return classified.select(
+        F.when(valid, "valid").otherwise("quarantine").alias("status"),
+        "line_id",
+        "reason",
+        F.when(~valid, F.col("line")).alias("line"),
+        *REVIEW_COLUMNS,
+    )
 
-def invalid_lines(classified: DataFrame) -> DataFrame:
-    """Quarantine rows: ``(line_id, reason, line)`` of every invalid non-blank line."""
-    return classified.where(F.col("reason").isNotNull()).select("line_id", "reason", "line")
 
+def ingested_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The review table: typed rows of every valid line stored under ``path``."""
+    stored = spark.read.schema(_STORED).parquet(path)
+    return stored.where(F.col("status") == "valid").select("line_id", *REVIEW_COLUMNS)
 
-def ingest_review_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Validate a delivery once and write valid rows and quarantined lines as two new Parquet tables.
 
-    Both paths must not exist yet. Returns both tables as read back from storage.
-    """
-    classified = classify_review_lines(lines).persist()
-    try:
-        valid_rows(classified).write.mode("errorifexists").parquet(table_path)
-        invalid_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    spark = lines.sparkSession
-    return spark.read.parquet(table_path), spark.read.parquet(quarantine_path)
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table: ``(line_id, reason, line)`` of every invalid non-blank line under ``path``."""
+    stored = spark.read.schema(_STORED).parquet(path)
+    return stored.where(F.col("status") == "quarantine").select("line_id", "reason", "line")
+
+
+def write_review_lines(lines: DataFrame, path: str) -> None:
+    """Validate a delivery and store it in one pass; ``path`` must not exist yet."""
+    by_status(classify_review_lines(lines)).write.partitionBy("status").parquet(path)

@@ -4,16 +4,16 @@ One streaming query validates each micro-batch once and writes every non-blank l
 file sink partitioned by ``status``: 'valid' rows carry the typed review columns, 'quarantine'
 rows the raw line and its reason. The file sink commits each batch in its metadata log, so the
 output is exactly-once across stops, restarts and retried batches; reading the sink folder
-through Spark only ever sees committed batches.
+through Spark (``sources.review_lines.ingested_reviews`` and ``quarantined_lines``) only ever sees
+committed batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.sources.review_lines import REVIEW_COLUMNS, classify_review_lines
+from reviewlens.sources.review_lines import by_status, classify_review_lines
 from reviewlens.sources.schemas import REVIEW_LINES
 
 
@@ -34,15 +34,7 @@ def start_review_line_ingest(
     reader = spark.readStream.schema(REVIEW_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    classified = classify_review_lines(reader.parquet(source))
-    valid = F.col("reason").isNull()
-    out = classified.select(
-        F.when(valid, "valid").otherwise("quarantine").alias("status"),
-        "line_id",
-        "reason",
-        F.when(~valid, F.col("line")).alias("line"),
-        *REVIEW_COLUMNS,
-    )
+    out = by_status(classify_review_lines(reader.parquet(source)))
     writer = (
         out.writeStream.format("parquet")
         .option("path", sink)
@@ -52,13 +44,3 @@ def start_review_line_ingest(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
-def ingested_reviews(spark: SparkSession, sink: str) -> DataFrame:
-    """The review table: typed rows of every valid line ingested so far."""
-    return spark.read.parquet(sink).where(F.col("status") == "valid").select("line_id", *REVIEW_COLUMNS)
-
-
-def quarantined_lines(spark: SparkSession, sink: str) -> DataFrame:
-    """The quarantine table: ``(line_id, reason, line)`` of every invalid line ingested so far."""
-    return spark.read.parquet(sink).where(F.col("status") == "quarantine").select("line_id", "reason", "line")

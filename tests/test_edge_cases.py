@@ -15,6 +15,7 @@ from reviewlens.functions.checkins import checkin_peak, checkin_total
 from reviewlens.functions.text import tokens_alnum, tokens_space, tokens_whitespace, word_count
 from reviewlens.operators import checkins, cohorts, counting, histograms, itemsets, regression, reviews, vocabulary
 from reviewlens.operators.indexing import dense_index, id_index
+from reviewlens.plans import ingest
 from reviewlens.sources.name_lists import load_name_lists
 from reviewlens.sources.review_lines import classify_review_lines
 from reviewlens.sources.schemas import REVIEWS
@@ -283,3 +284,18 @@ def test_name_list_text_file_round_trip(spark):
     assert raw.count() == 9
     names = [r.name for r in load_name_lists(raw).orderBy("line_no").collect()]
     assert names == ["Ann", "Sam", "Sam"]
+
+
+def test_delivered_objects_may_repeat_field_names(spark, tmp_path):
+    keys = '"review_id":"r","user_id":"u","business_id":"b"'
+    lines = [(1, "{" + keys + ',"x":1,"x":2}'), (2, "{" + keys + ',"stars":1,"stars":4.5}'), (3, "{" + keys)]
+    spark.createDataFrame(lines, "line_id bigint, line string").write.parquet(f"{tmp_path}/review_lines.parquet")
+    loaded = ingest.ingest_review_lines(spark, str(tmp_path), f"{tmp_path}/table").orderBy("line_id").collect()
+    assert [(r.line_id, r.stars) for r in loaded] == [(1, None), (2, 4.5)]
+    assert [(r.line_id, r.reason) for r in ingest.validate_review_lines(spark, str(tmp_path)).collect()] == [(3, "malformed")]
+
+
+def test_a_delivery_without_lines_loads_nothing(spark, tmp_path):
+    spark.createDataFrame([], "line_id bigint, line string").write.parquet(f"{tmp_path}/review_lines.parquet")
+    assert ingest.ingest_review_lines(spark, str(tmp_path)).isEmpty()
+    assert ingest.validate_review_lines(spark, str(tmp_path)).isEmpty()

@@ -98,6 +98,28 @@ def test_top_n_excludes_rated_and_is_ordered(spark):
     assert check.where("c < want").count() == 0
 
 
+def test_tied_recommendations_go_to_the_first_businesses(spark):
+    """40 businesses with equal ratings get equal predictions, more than the candidates asked for."""
+    rows = [(f"r{u}_{b}", f"u{u}", f"b{b:02d}", 3.0) for u in range(3) for b in range(40)] + [("x", "u_new", "b39", 3.0)]
+    enc = recommend.encode(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, rating double"))
+    model = _EqualPredictions(enc.select("item").distinct())
+    user = enc.where("user_id = 'u_new'").first().user
+    got = recommend.top_n_unrated(model, enc, 10).where(F.col("user") == user).orderBy("rank").collect()
+    assert [r.item for r in got] == list(range(10))
+
+
+class _EqualPredictions:
+    """Stands in for a model that predicts the same for all items and lists the last of them first."""
+
+    def __init__(self, items):
+        self.itemFactors = items
+        self._items = sorted((r.item for r in items.collect()), reverse=True)
+
+    def recommendForUserSubset(self, users, size):
+        recs = F.array(*[F.struct(F.lit(i).alias("item"), F.lit(3.0).cast("float").alias("rating")) for i in self._items[:size]])
+        return users.select("user", recs.alias("recommendations"))
+
+
 def test_lda_separates_disjoint_vocabularies(spark):
     rnd = random.Random(5)
     a, b = ["apple", "pear", "plum", "fig", "kiwi", "lime"], ["bolt", "nut", "screw", "gear", "rivet", "pin"]
@@ -160,10 +182,10 @@ def test_sketches_within_their_error_bounds(spark, sf001):
     c20 = sorted(exact.values(), reverse=True)[19]
     must = {t for t, c in exact.items() if c > c20 + 0.002 * total}
     assert must <= {r.term for r in top}
-    # Heavy hitters with a tiny capacity still bound the error by N / (capacity + 1).
+    # A small sketch, merged from several tasks, is off by at most 3.5 tokens in its map's size.
     docs = distinct_reviews(reviews, tokens_lower("text").alias("tokens")).repartition(4)
-    for r in sketches.heavy_hitters(docs, "tokens", 5, capacity=50).collect():
-        assert 0 <= exact[r.term] - r.n_est <= total / 51
+    for r in sketches.frequent_terms(docs, "tokens", 5, capacity=384).collect():
+        assert abs(exact[r.term] - r.n_est) <= 3.5 * total / 512
 
     approx = {r.business_id: r.approx_users for r in models.approx_distinct_reviewers_per_business(spark, sf001).collect()}
     truth = {r.business_id: r.n for r in reviews.groupBy("business_id").agg(F.countDistinct("user_id").alias("n")).collect()}

@@ -30,10 +30,10 @@ def test_ingest_survives_restarts(spark, odd):
         ingest.start_review_line_ingest(spark, f"{source}/*", sink, ckpt).awaitTermination()
     ingest.start_review_line_ingest(spark, f"{source}/*", sink, ckpt).awaitTermination()
     classified = review_lines.classify_review_lines(lines)
-    want_valid = normalise(review_lines.valid_rows(classified).collect())
-    want_bad = normalise(review_lines.invalid_lines(classified).collect())
-    assert normalise(ingest.ingested_reviews(spark, sink).collect()) == want_valid
-    assert normalise(ingest.quarantined_lines(spark, sink).collect()) == want_bad
+    want_valid = normalise(classified.where("reason IS NULL").select("line_id", *review_lines.REVIEW_COLUMNS).collect())
+    want_bad = normalise(classified.where("reason IS NOT NULL").select("line_id", "reason", "line").collect())
+    assert normalise(review_lines.ingested_reviews(spark, sink).collect()) == want_valid
+    assert normalise(review_lines.quarantined_lines(spark, sink).collect()) == want_bad
 
 
 def test_running_counts_survive_restarts_and_late_repeats(spark, odd):
@@ -77,9 +77,9 @@ def test_continuous_ingest_stopped_mid_feed(spark, odd):
     q.processAllAvailable()
     q.stop()
     classified = review_lines.classify_review_lines(lines)
-    assert normalise(ingest.ingested_reviews(spark, sink).collect()) == normalise(
-        review_lines.valid_rows(classified).collect()
+    assert normalise(review_lines.ingested_reviews(spark, sink).collect()) == normalise(
+        classified.where("reason IS NULL").select("line_id", *review_lines.REVIEW_COLUMNS).collect()
     )
-    assert normalise(ingest.quarantined_lines(spark, sink).collect()) == normalise(
-        review_lines.invalid_lines(classified).collect()
+    assert normalise(review_lines.quarantined_lines(spark, sink).collect()) == normalise(
+        classified.where("reason IS NOT NULL").select("line_id", "reason", "line").collect()
     )
