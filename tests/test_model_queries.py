@@ -74,7 +74,7 @@ def test_neighbours_equal_numpy_brute_force(spark, tiny):
     sims = m @ m.T
     np.fill_diagonal(sims, -np.inf)
     got = {}
-    for r in embeddings.nearest_words(model, embeddings.vocabulary_words(model), 5).collect():
+    for r in embeddings.nearest_words(model, embeddings.vocabulary_words(model), 5, block_words=50).collect():
         got.setdefault(r.word, []).append((r.pos, r.neighbour, r.similarity))
     assert set(got) == set(words)
     for i, w in enumerate(words):
