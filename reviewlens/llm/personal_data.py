@@ -30,7 +30,10 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "address", "account", "credential")
 _SCHEMES = ("mailto:", "tel:", "sip:", "xmpp:", "://")
 _ACCOUNT_CUES = ("iban", "account", "acct", "passport", "ssn", "social security")
-_CREDENTIAL_CUES = ("password", "passwd", "secret", "token", "api_key", "api key", "apikey", "access_key")
+_CREDENTIAL_CUES = (
+    "password", "passwd", "secret", "token", "api_key", "api key", "api-key", "apikey",
+    "access_key", "access key", "access-key", "accesskey",
+)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,9 +42,12 @@ _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+@:/?=&~;()-]*[A-Za-z0-9/]")
-_USER = re.compile(r"[^\s/?#@\"'<>]{1,256}@[A-Za-z0-9.-]+[^\s\"'<>]*")
-_ACCOUNT = re.compile(r"(?:[ _-]?(?:no|nr|number|id)\b\.?)?[ \t]*(?:[:#=][ \t]*)?([A-Z0-9](?:[ -]?[A-Z0-9]){5,41})(?![A-Za-z0-9])", re.I)
-_CREDENTIAL = re.compile(r"[\"']?[ \t]*[:=][ \t]*[\"']?([A-Za-z0-9_./+~-]{8,512})")
+_USER = re.compile(r"[^\s/?#@\"'<>]+@[A-Za-z0-9.-]+[^\s\"'<>]*")
+_BEFORE_NUMBER = r"(?:[ _-]?(?:no|nr|number|id)\b\.?)?[ \t]*(?:[:#=][ \t]*)?"
+_ACCOUNT = re.compile(_BEFORE_NUMBER + r"([A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,}[A-Z0-9]*)", re.I | re.A)
+# No IBAN has more than 34 letters and digits.
+_IBAN = re.compile(_BEFORE_NUMBER + r"([A-Z]{2}[ -]?[0-9](?:[ -]?[A-Z0-9]){12,31})", re.I | re.A)
+_CREDENTIAL = re.compile(r"[\"']?[ \t]*[:=][ \t]*[\"']?([A-Za-z0-9_./+~-]{8,}=*)")
 
 
 def _luhn(digits: str) -> bool:
@@ -57,19 +63,15 @@ def _iban(code: str) -> bool:
 
 
 def _account(cue: str, text: str, at: int) -> tuple[int, int] | None:
-    found = _ACCOUNT.match(text, at)
-    if not found:
-        return None
-    start, code = found.start(1), found[1]
-    if cue == "iban":
+    if cue != "iban":
+        return m.span(1) if (m := _ACCOUNT.match(text, at)) else None
+    if m := _IBAN.match(text, at):
         # Words behind the number may look like more of it: the checksum shows where it ends.
-        for end in range(len(code), 14, -1):
-            own = re.sub("[ -]", "", code[:end])
-            if code[end - 1].isalnum() and own[:2].isalpha() and own[2:4].isdigit() and _iban(own):
-                return start, start + end
-        return None
-    number = re.match(r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,17}", code, re.I)
-    return (start, start + number.end()) if number else None
+        for end in range(len(m[1]), 14, -1):
+            own = re.sub("[ -]", "", m[1][:end])
+            if m[1][end - 1].isalnum() and own[2:4].isdigit() and _iban(own):
+                return m.start(1), m.start(1) + end
+    return None
 
 
 class Finder:
@@ -82,8 +84,7 @@ class Finder:
         words = [(s, "address") for s in _SCHEMES]
         words += [(c, "account") for c in _ACCOUNT_CUES] + [(c, "credential") for c in _CREDENTIAL_CUES]
         for word, kind in words:
-            for form in {word, word.upper(), word.capitalize()}:
-                self._anchors.add_word(form, (kind, word))
+            self._anchors.add_word(word, (kind, word))
         for sign in "@+0123456789":
             self._anchors.add_word(sign, ("digit" if sign.isdigit() else sign, sign))
         self._anchors.make_automaton()
@@ -98,7 +99,9 @@ class Finder:
     def _expand(self, text: str) -> Iterator[tuple[int, int, str]]:
         ends = dict.fromkeys(KINDS, 0)
         number = 0  # end of the latest run of digits
-        for last, (kind, word) in self._anchors.iter(text):
+        # Bytes lower A-Z alone, so that every place stays the same.
+        lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        for last, (kind, word) in self._anchors.iter(lowered):
             if kind == "digit":
                 if last < number:
                     continue

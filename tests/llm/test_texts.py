@@ -76,6 +76,22 @@ def test_redaction_leaves_clean_texts(spark):
     assert [r.text for r in redact(spark.createDataFrame(rows, "text string")).collect()] == ["mail [EMAIL] now", "clean", None, ""]
 
 
+def test_long_items_and_all_spellings_of_cues_are_hidden(spark):
+    # Made-up credentials and numbers.
+    long = "eyJ0" + "aB3_" * 400 + ".x9"
+    rows = [
+        (f"token={long} end", "token=[CREDENTIAL] end"),
+        (f"see https://jo:{long}@x.example end", "see [ADDRESS] end"),
+        ("account 12 3456 7890 1234 5678 9012 3456 end", "account [ACCOUNT] end"),
+        ("İ Social Security number 123-45-6789.", "İ Social Security number [ACCOUNT]."),
+        ("API key: abcd1234efgh", "API key: [CREDENTIAL]"),
+        ("apiKey=abcd1234efgh==", "apiKey=[CREDENTIAL]"),
+        ("iBan DE89 3704 0044 0532 0130 00 was used", "iBan [ACCOUNT] was used"),
+    ]
+    found = redact(spark.createDataFrame(rows, "text string, want string")).collect()
+    assert [r.text for r in found] == [r.want for r in found]
+
+
 def test_page_layout():
     html = "<head><title>T</title></head><p>One<p hidden>no<ul><li>a<li>b</ul><table><tr><td>long<td>1<tr><td>x<td>2</table>"
     assert render_html(html) == "One\n\n- a\n- b\n\nlong  1\nx     2"
