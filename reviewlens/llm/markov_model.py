@@ -1,15 +1,14 @@
 """Scoring texts with a hidden Markov language model trained on the same corpus.
 
 Latent states take turns along a text, and each has its own distribution of words. Training is
-Baum-Welch: every task computes the expected counts of its texts under the present parameters,
-Spark sums them over all tasks, and the sums give the next parameters. A small sample of texts
-serves to find a starting point; the model's parameters and all word counts come from all
-training texts. A text's score is its exact likelihood under the model, by the scaled forward
-recursion.
+Baum-Welch over all training texts, from the corpus's word counts on: tasks compute the expected
+counts of their texts under the present parameters, Spark sums them, and the sums give the next
+parameters, until the likelihood settles. A text's score is its exact likelihood under the model,
+by the scaled forward recursion.
 
-The most frequent words have a probability of their own in each state. All others share one
-symbol there, and the corpus counts say which of them it stands for. Counts of frequent words go
-along with the tasks, up to a fixed number; rarer ones are joined.
+Every word has a probability of its own in each state. These are as many as the corpus has words,
+so they stay in a table. Texts are kept in blocks, each with a list of its words, and the table is
+joined to those lists; no task or broadcast holds the whole vocabulary.
 
 Words are runs of characters other than ASCII white space; A-Z count as lower case. Each text
 closes with an end token. Defined results: null and empty texts are the end token alone; repeated
@@ -20,66 +19,25 @@ result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.words import runs, word_hashes
+from reviewlens.llm.words import mix, runs, word_hashes
 from reviewlens.session import checkpoint_root, table_dir
 
 STATES = 6
-SYMBOLS = 1 << 14  # words with probabilities of their own
-CARRIED_WORDS = 1 << 18  # words whose counts go along with the tasks
-ITERATIONS = 2  # over all training texts
-SAMPLE_TEXTS = 400  # texts that the starting point is fitted on
-_SAMPLE_ITERATIONS = 30
+SETTLED = 1e-3  # training ends when an iteration adds less to the mean log-likelihood of a token
 _SEGMENT = 128
 _ADD = 0.1  # added to every word's count
 _END = np.uint64(0x5EED)
 _TASK_BITS = 33
-
-
-@dataclass
-class Counts:
-    """Word counts of the training texts."""
-
-    table: str  # Parquet folder of all words: word (hash), n
-    tokens: int
-    distinct: int
-    words: np.ndarray  # frequent words, most frequent first
-    times: np.ndarray
-
-
-class _Index:
-    """Finds words' positions in the list of frequent ones by open addressing."""
-
-    def __init__(self, words: np.ndarray):
-        bits = max(8, int(2 * len(words) + 1).bit_length())
-        self.mask = np.uint64((1 << bits) - 1)
-        self.keys = np.zeros(1 << bits, np.uint64)
-        self.places = np.full(1 << bits, -1, np.int32)
-        left, at = np.arange(len(words)), words & self.mask
-        while len(left):
-            free = self.places[at] < 0
-            self.places[at[free]] = left[free]
-            lost = self.places[at] != left
-            self.keys[at[~lost]] = words[left[~lost]]
-            left, at = left[lost], (at[lost] + np.uint64(1)) & self.mask
-
-    def find(self, words: np.ndarray) -> np.ndarray:
-        out = np.full(len(words), -1, np.int64)
-        left, at = np.arange(len(words)), words & self.mask
-        while len(left):
-            place = self.places.take(at)
-            hit = (self.keys.take(at) == words[left]) & (place >= 0)
-            out[left[hit]] = place[hit]
-            on = ~hit & (place >= 0)
-            left, at = left[on], (at[on] + np.uint64(1)) & self.mask
-        return out
+# What a row of expected counts is about: a word, the start of a text, or moves from state i (_MOVES + i).
+_WORD, _START, _MOVES = 0, 1, 2
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,25 +53,31 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class Model:
     start: np.ndarray  # chance of each state at the start of a text
-    inside: np.ndarray  # and at a segment's start inside a text, which only training needs
     moves: np.ndarray
-    emits: np.ndarray  # (symbol, state); the last symbol stands for all other words
+    emits: np.ndarray  # (symbol, state)
+
+
+@dataclass
+class Parameters:
+    """All of the model but the words' own counts, which ``table`` holds."""
+
+    table: str  # Parquet folder: part, word (hash), expected count in each state
+    start: np.ndarray
+    moves: np.ndarray
+    share: np.ndarray  # of the training tokens, by state
+    tokens: int
+    distinct: int
+
+    @property
+    def room(self) -> float:
+        return self.tokens + _ADD * (self.distinct + 1)
 
-    @staticmethod
-    def first(weights: np.ndarray, states: int) -> Model:
-        random = np.random.default_rng(7)
-        emits = (weights / weights.sum())[:, None] * np.exp(random.normal(0, 0.7, (len(weights), states)))
-        even = np.full(states, 1 / states)
-        return Model(even, even, np.eye(states) * 0.9 + 0.1 / states, emits / emits.sum(0))
+    def model(self, counts: np.ndarray) -> Model:
+        """The model for a list of words with these expected counts; unseen words have zeros.
 
-    @staticmethod
-    def from_counts(counts: np.ndarray, states: int) -> Model:
-        """From rows of expected counts: starts, segment starts, moves, and then the symbols."""
-        smooth = counts + 0.01
-        share = smooth[:2] / smooth[:2].sum(1, keepdims=True)
-        moves = smooth[2 : 2 + states]
-        emits = smooth[2 + states :]
-        return Model(share[0], share[1], moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
+        Over all states, a word is as likely as its smoothed count in the corpus says.
+        """
+        return Model(self.start, self.moves, (counts / self.share + _ADD) / self.room)
 
 
 def _segments(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -127,19 +91,67 @@ def _segments(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return start[order], length[order], text[order], place[order]
 
 
-def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Baum-Welch's expected counts of texts, in the rows that ``Model.from_counts`` takes."""
+def _link(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Natural log-likelihood of each text, and what each segment takes from those around it.
+
+    Segments are turned into the matrices by which they move the state vector, all in step, so
+    that a long text takes no more steps than a short one; then each text multiplies its own. For
+    each segment, in the order of ``_segments``: the states' chances at the end of the segment
+    before, and the states' weights at its own end by all that follows.
+    """
+    states = len(model.start)
+    start, length, text, place = _segments(sizes)
+    logs = np.zeros(len(start))
+    carry = np.where((place == 0)[:, None, None], np.eye(states), model.moves)
+    for t in range(int(length[0]) if len(length) else 0):
+        k = int(np.count_nonzero(length > t))
+        if t:
+            carry[:k] = (carry[:k].reshape(-1, states) @ model.moves).reshape(-1, states, states)
+        carry[:k] *= model.emits.take(symbols.take(start[:k] + t), axis=0)[:, None, :]
+        if t % 8 == 7 or t == length[0] - 1:
+            top = carry.max((1, 2))
+            carry /= top[:, None, None]
+            logs += np.log(top)
+    total = np.bincount(text, logs, len(sizes))
+    vector, weight = np.tile(model.start, (len(sizes), 1)), np.ones((len(sizes), states))
+    before, after = np.empty((len(start), states)), np.ones((len(start), states))
+    order = np.lexsort((text, place))
+    ends = np.searchsorted(place[order], np.arange(int(place.max()) + 2)) if len(place) else np.zeros(1, int)
+    steps = [order[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+    for at in steps:
+        own = text[at]
+        before[at] = vector[own]
+        moved = np.einsum("ds,dst->dt", vector[own], carry[at])
+        scale = moved.sum(1)
+        vector[own] = moved / scale[:, None]
+        total[own] += np.log(scale)
+    for at in reversed(steps):
+        own = text[at]
+        after[at] = weight[own]
+        moved = np.einsum("dst,dt->ds", carry[at], weight[own])
+        weight[own] = moved / moved.max(1, keepdims=True)
+    return total, before, after
+
+
+def log_likelihood(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Exact natural log-likelihood of each text (each has a token or more)."""
+    return _link(model, symbols, sizes)[0]
+
+
+def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch's expected counts of whole texts: starts, moves and symbols by state; and the log-likelihood."""
     states = len(model.start)
+    moves, emits = np.zeros((states, states)), np.zeros((len(model.emits), states))
     start, length, _, place = _segments(sizes)
-    out = np.zeros((2 + states + len(model.emits), states))
     if not len(start):
-        return out
+        return np.zeros(states), moves, emits, 0.0
+    total, before, after = _link(model, symbols, sizes)
+    first = place == 0
     active = [int(np.count_nonzero(length > t)) for t in range(length[0])]
     ahead, scales, emitted = [], [], []
     for t, k in enumerate(active):
         emit = model.emits.take(symbols.take(start[:k] + t), axis=0)
-        before = ahead[-1][:k] @ model.moves if t else np.where(place[:, None] == 0, model.start, model.inside)
-        now = before * emit
+        now = (ahead[-1][:k] @ model.moves if t else np.where(first[:, None], model.start, before @ model.moves)) * emit
         scale = now.sum(1, keepdims=True)
         ahead.append(now / scale)
         scales.append(scale)
@@ -147,133 +159,143 @@ def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.
     behind = np.zeros((0, states))
     shares = [None] * len(active)
     for t in range(len(active) - 1, -1, -1):
-        k = active[t]
-        full = np.ones((k, states))
-        if len(behind):
-            n = len(behind)
+        k, n = active[t], len(behind)
+        full = np.empty((k, states))
+        if n:
             next_ = emitted[t + 1] * behind / scales[t + 1]
-            out[2 : 2 + states] += model.moves * (ahead[t][:n].T @ next_)
+            moves += ahead[t][:n].T @ next_
             full[:n] = next_ @ model.moves.T
+        full[n:] = after[n:k] / (ahead[t][n:] * after[n:k]).sum(1, keepdims=True)
         behind = full
         shares[t] = ahead[t] * behind
-    out[0], out[1] = shares[0][place == 0].sum(0), shares[0][place > 0].sum(0)
+    moves += before[~first].T @ (emitted[0] * behind / scales[0])[~first]
     at = np.concatenate([symbols.take(start[:k] + t) for t, k in enumerate(active)])
     weights = np.concatenate(shares)
     for s in range(states):
-        out[2 + states :, s] = np.bincount(at, weights[:, s], len(model.emits))
-    return out
+        emits[:, s] = np.bincount(at, weights[:, s], len(emits))
+    return shares[0][first].sum(0), model.moves * moves, emits, float(total.sum())
 
 
-def log_likelihood(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Exact natural log-likelihood of each text (each has a token or more).
+def _names(states: int) -> list[str]:
+    return [f"s{i}" for i in range(states)]
 
-    Segments are turned into the matrices by which they move the state vector, all in step, so
-    that a long text takes no more steps than a short one; then each text multiplies its own.
-    """
-    states = len(model.start)
-    start, length, text, place = _segments(sizes)
-    logs = np.zeros(len(start))
-    carry = np.where((place == 0)[:, None, None], np.eye(states), model.moves)
-    for t in range(int(length[0]) if len(length) else 0):
-        k = int(np.count_nonzero(length > t))
-        if t:
-            carry[:k] = (carry[:k].reshape(-1, states) @ model.moves).reshape(-1, states, states)
-        carry[:k] *= model.emits.take(symbols.take(start[:k] + t), axis=0)[:, None, :]
-        if t % 8 == 7 or t == length[0] - 1:
-            top = carry.max((1, 2))
-            carry /= top[:, None, None]
-            logs += np.log(top)
-    total = np.bincount(text, logs, len(sizes))
-    vector = np.tile(model.start, (len(sizes), 1))
-    order = np.lexsort((text, place))
-    ends = np.searchsorted(place[order], np.arange(int(place.max()) + 2)) if len(place) else np.zeros(1, int)
-    for a, b in zip(ends, ends[1:], strict=False):
-        own = text[order[a:b]]
-        moved = np.einsum("ds,dst->dt", vector[own], carry[order[a:b]])
-        scale = moved.sum(1)
-        vector[own] = moved / scale[:, None]
-        total[own] += np.log(scale)
-    return total
 
+def _counts_schema(states: int) -> str:
+    return "part int, word bigint, " + ", ".join(f"{n} double" for n in _names(states)) + ", log double"
 
-def count_words(texts: DataFrame) -> Counts:
-    """Count all words of a ``text`` column, ends included."""
-    spark = texts.sparkSession
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+def _count_rows(words: np.ndarray, counts: np.ndarray, part: int | np.ndarray = _WORD, log: float = 0.0) -> pd.DataFrame:
+    rows = pd.DataFrame(counts, columns=_names(counts.shape[1]))
+    rows.insert(0, "part", part)
+    rows.insert(1, "word", words)
+    return rows.assign(log=log)
+
 
-        def merged() -> pd.DataFrame:
-            words, at = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-            held.clear()
-            return pd.DataFrame({"word": words.view(np.int64), "n": times})
+def store_blocks(rows: DataFrame) -> DataFrame:
+    """Store texts (key, held_out, text) in blocks of words' places in the block's own word list.
 
+    Keys are kept as strings, since pandas would make whole numbers beside a null into floats.
+    """
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = TaskContext.get().partitionId() << _TASK_BITS
         for frame in frames:
-            column = frame["text"].tolist()
-            for start, end in runs(column):
-                held.append(np.unique(_tokens(column[start:end])[0], return_counts=True))
-                if sum(len(w) for w, _ in held) > 1 << 21:
-                    yield merged()
-        if held:
-            yield merged()
-
-    path = table_dir(spark, "word_counts")
-    counted = texts.select("text").mapInPandas(count, "word bigint, n bigint")
-    counted.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    table = spark.read.schema("word bigint, n bigint").parquet(path)
-    # How many words have each count tells from which count on the words are few enough.
-    by_count = sorted(((r["n"], r["words"]) for r in table.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect()), reverse=True)
-    least, held = 1 << 62, 0
-    for n, words in by_count:
-        if held + words > CARRIED_WORDS:
-            break
-        least, held = n, held + words
-    top = table.where(F.col("n") >= least).toArrow()
-    words, times = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.lexsort((words, -times))
-    tokens, distinct = sum(n * w for n, w in by_count), sum(w for _, w in by_count)
-    return Counts(path, tokens, distinct, words[order], times[order])
-
-
-def _symbols(index: _Index, hashes: np.ndarray, other: int) -> np.ndarray:
-    found = index.find(hashes)
-    return np.where((found < 0) | (found > other), other, found)
-
-
-def train(texts: DataFrame, counts: Counts, sample: list[str | None], states: int = STATES, iterations: int = ITERATIONS) -> Model:
-    """Fit the model on a ``text`` column; ``sample`` holds the texts for the starting point."""
-    other = min(SYMBOLS, len(counts.words))
-    rest = max(1, counts.tokens - int(counts.times[:other].sum()))
-    model = Model.first(np.r_[counts.times[:other], rest].astype(float), states)
-    hashes, sizes = _tokens(sample)
-    symbols = _symbols(_Index(counts.words[:other]), hashes, other)
-    for _ in range(_SAMPLE_ITERATIONS if len(sample) else 0):
-        model = Model.from_counts(expected_counts(model, symbols, sizes), states)
-    names = [f"s{i}" for i in range(states)]
-    for _ in range(iterations):
-        shared = texts.sparkSession.sparkContext.broadcast((*astuple(model), counts.words[:other]))
-
-        def expect(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            *parts, words = shared.value
-            model = Model(*parts)
-            index, total = _Index(words), 0.0
-            for frame in frames:
-                column = frame["text"].tolist()
+            for held_out, part in frame.groupby("held_out"):
+                column = part["text"].tolist()
+                keys = part["key"].tolist()
                 for start, end in runs(column):
                     hashes, sizes = _tokens(column[start:end])
-                    total = total + expected_counts(model, _symbols(index, hashes, len(words)), sizes)
-            if np.ndim(total):
-                rows = np.flatnonzero(total.any(1))
-                yield pd.DataFrame(total[rows], columns=names).assign(row=rows)[["row", *names]]
+                    words, symbols = np.unique(hashes, return_inverse=True)
+                    yield pd.DataFrame(
+                        {
+                            "block": [block],
+                            "held_out": [bool(held_out)],
+                            "keys": [keys[start:end]],
+                            "words": [words.view(np.int64)],
+                            "symbols": [symbols.astype(np.int32).tobytes()],
+                            "sizes": [sizes.astype(np.int64).tobytes()],
+                        }
+                    )
+                    block += 1
+
+    schema = "block bigint, held_out boolean, keys array<string>, words array<bigint>, symbols binary, sizes binary"
+    path = table_dir(rows.sparkSession, "text_blocks")
+    rows.withColumn("key", F.col("key").cast("string")).mapInPandas(pack, schema).write.parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+def _with_counts(blocks: DataFrame, parameters: Parameters, work, schema: str) -> DataFrame:
+    """Call ``work(block, counts)`` for each block with the expected counts of its words."""
+    names = _names(len(parameters.start))
+    table = blocks.sparkSession.read.schema(_counts_schema(len(names))).parquet(parameters.table).where(F.col("part") == _WORD)
+    listed = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "word")).join(table, "word").select("of", "place", *names)
+
+    def run(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros((len(block["words"].iloc[0]), len(names)))
+        counts[found["place"].to_numpy(int)] = found[names].to_numpy(float)
+        return work(block.iloc[0], counts)
+
+    return blocks.groupBy("block").cogroup(listed.groupBy("of")).applyInPandas(run, schema)
+
+
+def _sum(spark: SparkSession, rows: DataFrame, states: int) -> tuple[Parameters, float]:
+    """Store the sums of expected counts; the parameters that follow, and the log-likelihood."""
+    names = _names(states)
+    path = table_dir(spark, "word_states")
+    rows.groupBy("part", "word").agg(*[F.sum(n).alias(n) for n in [*names, "log"]]).write.parquet(path)
+    table = spark.read.schema(_counts_schema(states)).parquet(path)
+    sums = table.groupBy("part").agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in [*names, "log"]]).collect()
+    parts = {r["part"]: np.array([r[n] for n in names]) for r in sums}
+    words = parts.get(_WORD, np.zeros(states))
+    start = parts.get(_START, np.zeros(states)) + 0.01
+    moves = np.stack([parts.get(_MOVES + i, np.eye(states)[i] * 9 + 1 / states) for i in range(states)]) + 0.01
+    share = np.maximum(words, 1e-9) / np.maximum(words, 1e-9).sum()
+    distinct = sum(r["n"] for r in sums if r["part"] == _WORD)
+    found = Parameters(path, start / start.sum(), moves / moves.sum(1, keepdims=True), share, round(words.sum()), distinct)
+    return found, sum(r["log"] for r in sums)
+
+
+def _remove(spark: SparkSession, parameters: Parameters) -> None:
+    """Remove the table of parameters that this training has replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(parameters.table)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def first_counts(words: np.ndarray, times: np.ndarray, states: int) -> np.ndarray:
+    """Divide words' counts among the states at random, the same way for a word everywhere."""
+    noise = mix(words[:, None] + np.arange(1, states + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    weight = np.exp(2.4 * (noise / 2.0**64 - 0.5))
+    return times[:, None] * weight / weight.sum(1, keepdims=True)
+
+
+def train(blocks: DataFrame, states: int = STATES, settled: float = SETTLED) -> Parameters:
+    """Fit the model on all texts of the blocks."""
+    spark, schema = blocks.sparkSession, _counts_schema(states)
 
-        kind = "row bigint, " + ", ".join(f"{n} double" for n in names)
-        summed = texts.select("text").mapInPandas(expect, kind).groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
-        total = np.zeros((2 + states + other + 1, states))
-        total[summed["row"].to_numpy()] = np.stack([summed[n].to_numpy() for n in names], axis=1)
-        model = Model.from_counts(total, states)
-        shared.unpersist()
-    return model
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for listed, symbols in zip(frame["words"], frame["symbols"], strict=True):
+                times = np.bincount(np.frombuffer(symbols, np.int32), minlength=len(listed))
+                yield _count_rows(listed, first_counts(listed.view(np.uint64), times, states))
+
+    parameters, _ = _sum(spark, blocks.select("words", "symbols").mapInPandas(count, schema), states)
+    before = -np.inf
+    while parameters.tokens:
+
+        def expect(block: pd.Series, counts: np.ndarray, parameters: Parameters = parameters) -> pd.DataFrame:
+            symbols, sizes = np.frombuffer(block["symbols"], np.int32), np.frombuffer(block["sizes"], np.int64)
+            start, moves, emits, log = expected_counts(parameters.model(counts), symbols, sizes)
+            rest = _count_rows(np.zeros(states + 1, np.int64), np.vstack([start, moves]), np.arange(_START, _MOVES + states))
+            rest.loc[0, "log"] = log
+            return pd.concat([_count_rows(block["words"], emits), rest])
+
+        old = parameters
+        parameters, log = _sum(spark, _with_counts(blocks, old, expect, schema), states)
+        _remove(spark, old)
+        if log / parameters.tokens - before < settled:
+            break
+        before = log / parameters.tokens
+    return parameters
 
 
 def score_texts(
@@ -285,68 +307,26 @@ def score_texts(
     ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts) and ``score``
     (log10 probability under the hidden Markov model).
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    training = rows.where("not held_out")
-    counts = count_words(training)
-    mark = F.xxhash64(F.col("key").cast("string"), "text")
-    sample = [r["text"] for r in training.orderBy(mark).limit(SAMPLE_TEXTS).select("text").collect()]
-    model = train(training, counts, sample)
-
-    other = len(model.emits) - 1
-    room = counts.tokens + _ADD * (counts.distinct + 1)
-    rest = counts.tokens - int(counts.times[:other].sum()) + _ADD * (counts.distinct - other + 1)
-    shared = spark.sparkContext.broadcast((*astuple(model), counts.words, counts.times))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        *parts, words, times = shared.value
-        model = Model(*parts)
-        index, row = _Index(words), TaskContext.get().partitionId() << _TASK_BITS
-        weight = np.log10(np.r_[times + _ADD, 1.0])  # a word not carried along adds its part later
-        for frame in frames:
-            column = frame["text"].tolist()
-            for start, end in runs(column):
-                hashes, sizes = _tokens(column[start:end])
-                found = index.find(hashes)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                rare = found < 0
-                loose = rare | (found >= other)
-                add = weight[found]
-                ends = np.cumsum(np.bincount(owner[rare], minlength=len(sizes)))
-                chance = log_likelihood(model, np.where(loose, other, found), sizes) / np.log(10)
-                yield pd.DataFrame(
-                    {
-                        "row": np.arange(row, row + len(sizes)),
-                        "key": frame["key"].iloc[start:end].to_numpy(),
-                        "held_out": frame["held_out"].iloc[start:end].to_numpy(),
-                        "n_tokens": sizes,
-                        "n_known": np.bincount(owner[~rare], minlength=len(sizes)),
-                        "base": np.bincount(owner, add, len(sizes)),
-                        "score": chance + np.bincount(owner[loose], add[loose] - np.log10(rest), len(sizes)),
-                        "rare": np.split(hashes[rare].view(np.int64), ends[:-1]),
-                    }
-                )
-                row += len(sizes)
-
-    kind = rows.schema["key"].dataType.simpleString()
-    schema = f"row bigint, key {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-    path = table_dir(spark, "text_scores")
-    rows.mapInPandas(score, schema).write.parquet(path)
-    scored = spark.read.schema(schema).parquet(path)
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("k"))
-    seen = rare.join(spark.read.schema("word bigint, n bigint").parquet(counts.table), "word", "left")
-    more = seen.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("k")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("k") * F.log10(F.coalesce("n", F.lit(0)) + _ADD)).alias("more"),
-    )
-    added = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(more, "row", "left").select(
-        F.col("key").alias(key),
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(counts.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + added - F.col("n_tokens") * float(np.log10(max(room, _ADD)))).alias("base_score"),
-        (F.col("score") + added).alias("score"),
-    )
+    blocks = store_blocks(rows)
+    parameters = train(blocks.where("not held_out"))
+
+    def score(block: pd.Series, counts: np.ndarray) -> pd.DataFrame:
+        symbols, sizes = np.frombuffer(block["symbols"], np.int32), np.frombuffer(block["sizes"], np.int64)
+        owner, times = np.repeat(np.arange(len(sizes)), sizes), np.rint(counts.sum(1))
+        return pd.DataFrame(
+            {
+                "key": pd.Series(list(block["keys"]), dtype=object),
+                "held_out": block["held_out"],
+                "n_tokens": sizes,
+                "n_known": np.bincount(owner[times[symbols] > 0], minlength=len(sizes)),
+                "train_tokens": parameters.tokens,
+                "base_score": np.bincount(owner, np.log10((times + _ADD) / parameters.room)[symbols], len(sizes)),
+                "score": log_likelihood(parameters.model(counts), symbols, sizes) / np.log(10),
+            }
+        )
+
+    kind = rows.schema["key"].dataType
+    schema = "key string, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return _with_counts(blocks, parameters, score, schema).withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)

@@ -116,7 +116,7 @@ def test_license_is_found_in_place(spark):
 
 def test_likelihood_sums_over_all_state_paths():
     r = np.random.default_rng(1)
-    m = markov_model.Model(r.dirichlet([1] * 2), r.dirichlet([1] * 2), r.dirichlet([1] * 2, 2), r.dirichlet([1] * 4, 2).T)
+    m = markov_model.Model(r.dirichlet([1] * 2), r.dirichlet([1] * 2, 2), r.dirichlet([1] * 4, 2).T)
     symbols = r.integers(0, 4, 7)
     total = sum(
         math.prod(m.emits[s, p] * (m.moves[path[t - 1], p] if t else m.start[p]) for t, (s, p) in enumerate(zip(symbols, path, strict=True)))
@@ -125,7 +125,32 @@ def test_likelihood_sums_over_all_state_paths():
     assert markov_model.log_likelihood(m, symbols, np.array([7]))[0] == pytest.approx(math.log(total))
 
 
+def test_state_moves_are_counted_along_the_whole_text():
+    r = np.random.default_rng(1)
+    m = markov_model.Model(r.dirichlet([1] * 3), r.dirichlet([1] * 3, 3), r.dirichlet([1] * 9, 3).T)
+    symbols = r.integers(0, 9, 700)
+    _, moves, emits, _ = markov_model.expected_counts(m, symbols, np.array([400, 300]))
+    assert moves.sum() == pytest.approx(698)
+    want = np.zeros((3, 3))
+    for text in (symbols[:400], symbols[400:]):
+        ahead, behind = [m.start * m.emits[text[0]]], [np.ones(3)]
+        for a, b in zip(text[1:], text[:0:-1], strict=True):
+            ahead.append((p := ahead[-1] @ m.moves * m.emits[a]) / p.sum())
+            behind.append((p := m.moves @ (m.emits[b] * behind[-1])) / p.sum())
+        for t, b in enumerate(behind[-2::-1]):
+            both = ahead[t][:, None] * m.moves * m.emits[text[t + 1]] * b
+            want += both / both.sum()
+    assert moves == pytest.approx(want)
+    assert emits.sum(1) == pytest.approx(np.bincount(symbols, minlength=9))
+
+
 def test_held_out_texts_score_above_word_counts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("*", "doc_id % 10 = 0 held_out")
     held = markov_model.score_texts(documents).where("held_out").selectExpr("sum(score) s", "sum(base_score) b").first()
     assert held.s > held.b
+
+
+def test_texts_with_and_without_keys_are_scored(spark):
+    rows = [((1 << 60) + 1, "a b a"), (None, "a b"), (3, None)]
+    scored = markov_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "doc_id = 3 held_out")).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in scored} == {((1 << 60) + 1, 4, 4, 7), (None, 3, 3, 7), (3, 1, 1, 7)}
