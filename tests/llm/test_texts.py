@@ -144,6 +144,15 @@ def test_state_moves_are_counted_along_the_whole_text():
     assert emits.sum(1) == pytest.approx(np.bincount(symbols, minlength=9))
 
 
+def test_every_word_has_states_of_its_own(spark):
+    texts = [(i, False, " ".join(f"w{j}" for j in range(i * 500, i * 500 + 1000))) for i in range(40)]
+    blocks = markov_model.store_blocks(spark.createDataFrame(texts, "key long, held_out boolean, text string"))
+    found = markov_model.train(blocks, states=2, settled=0.1)
+    words = spark.read.parquet(found.table).where("part = 0").selectExpr("count(*) n", "sum(s0 + s1) times", "count_if(abs(s0 - s1) > 0.1) own").first()
+    assert (words.n, found.distinct, found.tokens) == (20501, 20501, 40040)
+    assert words.times == pytest.approx(40040) and words.own > 10000
+
+
 def test_held_out_texts_score_above_word_counts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("*", "doc_id % 10 = 0 held_out")
     held = markov_model.score_texts(documents).where("held_out").selectExpr("sum(score) s", "sum(base_score) b").first()
