@@ -1,10 +1,14 @@
-"""License notices in texts: fingerprints pick candidates, an alignment measures them.
+"""License notices in texts: shared runs of words pick candidates, an alignment measures them.
 
-The templates' word triples are winnowed: of every three neighbouring hashes the smallest is
-kept, so any five words that a text shares with a template share a fingerprint too. The inverted
-index of fingerprints is as small as the template library and goes along with every task. Where a
-text hits it, a sequence alignment within a band around the hit's diagonal counts the template's
-words that the text holds, in order, and where they stand.
+A template can be matched with some of its words changed. However these lie, a run of words stays
+whole between them, so the runs of up to three words are indexed: as many words as every match at the
+coverage limit must share. The index is as small as the template library and goes along with every
+task. Where a text hits it, a sequence alignment within a band around the hit's diagonal counts the
+template's words that the text holds, in order, and where they stand.
+
+Words that tell licenses apart (names, versions, Lesser, ShareAlike, NonCommercial) must be the same in
+a notice and its template. Of matches that overlap, the one with the most evidence is reported: words
+matched less words missing.
 
 Words are runs of letters and digits; case and punctuation don't matter.
 
@@ -14,44 +18,37 @@ table or template library gives no rows.
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.license_notices import NOTICES
 from reviewlens.llm.words import runs, shingles, word_hashes
 
-# The notices that authors are asked to put on their work, by SPDX-style name.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software"
-    ),
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-notice": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation"
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"
-    ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
 MIN_COVERAGE = 0.8
 
-_GRAM, _WINDOW, _BAND = 3, 3, 8
+_GRAM, _BAND = 3, 8
+_NOTICE_WORDS = 80  # longer templates are whole license texts, which differ in more than single words
+_TELLING = {
+    w: names[0]
+    for names in (
+        ("lesser", "library general"), ("affero",), ("sa", "sharealike", "alike"), ("nc", "noncommercial", "commercial"),
+        ("nd", "noderivatives", "noderivs", "derivatives"), ("mit",), ("apache",), ("bsd",), ("isc",), ("mozilla", "mpl"),
+        ("eclipse", "epl"), ("boost",), ("zlib",), ("unlicense",), ("cc0",), ("artistic",), ("wtfpl",), ("gnu",), ("gpl",),
+        ("lgpl",), ("agpl",), ("documentation",), ("european", "eupl"), ("python",), ("academic",), ("microsoft",),
+        ("later",), ("only",),
+    )
+    for w in names
+}
+_VERSION = re.compile(r"v?([1-9][0-9]?)")
 _WORD = re.compile(r"[^\W_]+")
 _MATCHES = "license string, coverage double, matched_words int, start bigint, end bigint"
 
@@ -60,23 +57,21 @@ def _plain(text: str | None) -> str | None:
     return " ".join(_WORD.findall(text)) if text else text
 
 
-def winnow(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints of each text: hash, text number, and place among the text's triples."""
-    grams, owner = shingles(hashes, counts, _GRAM, short_texts=False)
-    first = np.searchsorted(owner, np.arange(len(counts)))
-    place = np.arange(len(grams)) - first[owner]
-    keep = np.zeros(len(grams), bool)
-    size = np.bincount(owner, minlength=len(counts))[owner] if len(grams) else place
-    last = len(grams) - _WINDOW + 1
-    if last > 0:
-        choice = np.argmin(np.stack([grams[i : last + i] for i in range(_WINDOW)]), axis=0) + np.arange(last)
-        keep[choice[owner[:last] == owner[_WINDOW - 1 :]]] = True
-    keep |= size < _WINDOW
-    return grams[keep], owner[keep], place[keep]
+def _telling(words: list[str]) -> list[str]:
+    """The words that tell licenses apart, in one spelling; version 2.0 is version 2."""
+    pairs = zip(words, [*words[1:], ""], strict=True)
+    found = (_TELLING.get(w) or _TELLING.get(f"{w} {after}") or ((m := _VERSION.fullmatch(w)) and m[1]) for w, after in pairs)
+    return [w for w in found if w]
 
 
-def align(text: list[str], template: list[str], diagonal: int) -> tuple[int, int, int]:
-    """Best local alignment within the band: template words matched, first and last word in the text.
+def _sure_run(words: int, min_coverage: float) -> int:
+    """The length of a run of words, up to ``_GRAM``, that every match shares with its template."""
+    matched = max(1, math.ceil(words * min_coverage - 1e-9))
+    return min(_GRAM, -(-matched // (words - matched + 1)))
+
+
+def align(text: list[str], template: list[str], diagonal: int, low: int, high: int) -> tuple[int, int, int]:
+    """Best local alignment within the band and text[low:high]: template words matched, first and last word in the text.
 
     A match scores 2, a word skipped or changed on either side costs 1.
     """
@@ -84,7 +79,7 @@ def align(text: list[str], template: list[str], diagonal: int) -> tuple[int, int
     above: dict[int, tuple[int, int, int, int]] = {}
     for row, word in enumerate(template):
         now: dict[int, tuple[int, int, int, int]] = {}
-        for at in range(max(0, row + diagonal - _BAND), min(len(text), row + diagonal + _BAND + 1)):
+        for at in range(max(low, row + diagonal - _BAND), min(high, row + diagonal + _BAND + 1)):
             score, matches, first, last = above.get(at - 1, (0, 0, at, at - 1))
             if text[at] == word:
                 cell = (score + 2, matches + 1, first if matches else at, at)
@@ -103,55 +98,96 @@ def align(text: list[str], template: list[str], diagonal: int) -> tuple[int, int
 class Scanner:
     """The inverted index of a template library."""
 
-    def __init__(self, templates: Mapping[str, str]):
-        self.names = sorted(templates)
-        self.words = [_WORD.findall(templates[n].lower()) for n in self.names]
-        grams, owner, place = winnow(*word_hashes([" ".join(w) for w in self.words]))
-        self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for g, t, p in zip(grams.tolist(), owner.tolist(), place.tolist(), strict=True):
-            self.index[g].append((t, p))
-        self.known = np.array(sorted(self.index), np.uint64)
-
-    def scan(self, texts: list[str | None], min_coverage: float) -> Iterator[tuple[int, str, float, int, int, int]]:
+    def __init__(self, templates: Mapping[str, str | Sequence[str]], min_coverage: float):
+        wordings = [(n, w) for n in sorted(templates) for w in ([templates[n]] if isinstance(templates[n], str) else templates[n])]
+        split = [(n, _WORD.findall(w.lower())) for n, w in wordings]
+        self.names, self.words = [n for n, w in split if w], [w for _, w in split if w]
+        self.telling = [_telling(w) for w in self.words]
+        self.min_coverage = min_coverage
+        widths = np.array([_sure_run(len(w), min_coverage) for w in self.words], int)
+        self.index: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        hashes, counts = word_hashes([" ".join(w) for w in self.words])
+        for width in np.unique(widths).tolist():
+            index = self.index[width] = defaultdict(list)
+            grams, owner = shingles(hashes, counts, width, short_texts=False)
+            place = np.arange(len(grams)) - np.searchsorted(owner, owner)
+            for g, t, p in zip(grams.tolist(), owner.tolist(), place.tolist(), strict=True):
+                if widths[t] == width:
+                    index[g].append((t, p))
+
+    def scan(self, texts: list[str | None]) -> Iterator[tuple[int, str, float, int, int, int]]:
         """(text number, license, coverage, matched words, start, end) of every match, in code points."""
-        grams, owner, place = winnow(*word_hashes([_plain(t) for t in texts]))
-        hits: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        for i in np.flatnonzero(np.isin(grams, self.known)).tolist():
-            for template, at in self.index[int(grams[i])]:
-                hits[int(owner[i])].add((template, int(place[i]) - at))
+        hashes, counts = word_hashes([_plain(t) for t in texts])
+        hits: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
+        for width, index in self.index.items():
+            grams, owner = shingles(hashes, counts, width, short_texts=False)
+            first = np.searchsorted(owner, np.arange(len(counts)))
+            for i in np.flatnonzero(np.isin(grams, np.array(list(index), np.uint64))).tolist():
+                number = int(owner[i])
+                place = i - int(first[number])
+                hits[number].update((t, place, place - at) for t, at in index[int(grams[i])])
         for number in sorted(hits):
             words = list(_WORD.finditer(texts[number]))
-            text = [w[0].lower() for w in words]
-            taken: dict[int, int] = {}
-            for template, diagonal in sorted(hits[number]):
-                if diagonal + _BAND < taken.get(template, -_BAND):
-                    continue  # a hit inside the latest match of this template
-                matched, first, last = align(text, self.words[template], diagonal)
-                coverage = matched / len(self.words[template])
-                if coverage >= min_coverage and first >= taken.get(template, 0):
-                    taken[template] = last + 1
-                    yield number, self.names[template], coverage, matched, words[first].start(), words[last].end()
+            for t, matched, first, last in self._matches([w[0].lower() for w in words], sorted(hits[number])):
+                yield number, self.names[t], matched / len(self.words[t]), matched, words[first].start(), words[last].end()
+
+    def _matches(self, text: list[str], hits: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """(template, matched words, first, last) of the best matches that don't overlap, in order."""
+        found = []
+        for template, own in groupby(hits, key=lambda h: h[0]):
+            found += self._of_template(text, template, own)
+        found.sort(key=lambda m: (len(self.words[m[0]]) - 2 * m[1], -m[1], m[2], self.names[m[0]]))
+        best: list[tuple[int, int, int]] = []  # first, last, number of the match; sorted
+        for i, (_, _, first, last) in enumerate(found):
+            at = bisect_left(best, (first,))
+            if (at == 0 or best[at - 1][1] < first) and (at == len(best) or best[at][0] > last):
+                best.insert(at, (first, last, i))
+        return [found[i] for _, _, i in best]
+
+    def _of_template(self, text: list[str], template: int, hits: Iterable[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+        words, seen = self.words[template], set()
+        wanted, least = set(words), self.min_coverage * len(words) - 1e-9
+        short = len(words) <= _NOTICE_WORDS
+        spans: list[tuple[int, int]] = []  # stretches of the text that are settled, in order
+        for _, place, diagonal in hits:
+            while True:
+                at = bisect_left(spans, (place + 1,))
+                low = spans[at - 1][1] if at else 0
+                high = spans[at][0] if at < len(spans) else len(text)
+                if place < low or (diagonal, low, high) in seen:
+                    break
+                seen.add((diagonal, low, high))
+                # Most hits are common phrases; too few of the template's words are near them.
+                near = text[max(low, diagonal - _BAND) : max(0, min(high, diagonal + len(words) + _BAND))]
+                if len(wanted.intersection(near)) < len(wanted) - (len(words) - least):
+                    break
+                matched, first, last = align(text, words, diagonal, low, high)
+                if matched < least or not matched:
+                    break
+                spans.insert(at, (first, last + 1))
+                if not short or _telling(text[first : last + 1]) == self.telling[template]:
+                    yield template, matched, first, last
 
 
 def find_licenses(
     documents: DataFrame,
-    templates: Mapping[str, str] = NOTICES,
+    templates: Mapping[str, str | Sequence[str]] = NOTICES,
     key: str = "doc_id",
     text: str = "text",
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """One row for each license notice found in a document: which, how much of it, and where.
 
-    ``templates`` maps names to notices or whole license texts; the library must fit into a task.
+    ``templates`` maps names to notices or whole license texts, one or several wordings each; the library must fit into a task.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scanner = Scanner(templates)
+        scanner = Scanner(templates, min_coverage)
         for frame in frames:
             texts = frame["text"].tolist()
             for start, end in runs(texts):
                 found = pd.DataFrame(
-                    scanner.scan(texts[start:end], min_coverage),
+                    scanner.scan(texts[start:end]),
                     columns=["row", "license", "coverage", "matched_words", "start", "end"],
                 )
                 found.insert(0, "key", frame["key"].iloc[start + found.pop("row").to_numpy(int)].to_numpy())

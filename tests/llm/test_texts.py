@@ -17,7 +17,7 @@ import pytest
 from reviewlens.llm import markov_model, packing
 from reviewlens.llm.encoding import TextEncoder
 from reviewlens.llm.html_text import render_html
-from reviewlens.llm.licenses import find_licenses
+from reviewlens.llm.licenses import NOTICES, Scanner, find_licenses
 from reviewlens.llm.personal_data import Finder, redact
 from reviewlens.llm.quality import assess, measure
 from reviewlens.llm.range_coder import CorruptBlock, decode_block, encode_block
@@ -114,6 +114,22 @@ def test_license_is_found_in_place(spark):
     assert (row.license, text[row.start : row.end]) == ("MIT", "released under the mit license")
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.", ["LGPL-notice"]),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Licensed under CC BY-NC 4.0. All rights reserved.", ["CC-BY-NC-4.0", "All-rights-reserved"]),
+        ("Released under the Apache License.", []),
+        ("Released under the ISC License.", ["ISC"]),
+    ],
+)
+def test_licenses_are_told_apart(text, names):
+    assert [m[1] for m in Scanner(NOTICES, 0.8).scan([text])] == names
+
+
 def test_likelihood_sums_over_all_state_paths():
     r = np.random.default_rng(1)
     m = markov_model.Model(r.dirichlet([1] * 2), r.dirichlet([1] * 2, 2), r.dirichlet([1] * 4, 2).T)
