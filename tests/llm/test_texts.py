@@ -130,6 +130,12 @@ def test_licenses_are_told_apart(text, names):
     assert [m[1] for m in Scanner(NOTICES, 0.8).scan([text])] == names
 
 
+def test_repeated_and_changed_notices_are_all_found():
+    text = "left-pad Licensed under the MIT License. chalk Released under the MIT License. ms Released under a MIT License. x Released under the MIT License."
+    found = list(Scanner(NOTICES, 0.8).scan([text, None, ""]))
+    assert [(m[1], m[3]) for m in found] == [("MIT", 4), ("MIT", 5), ("MIT", 4), ("MIT", 5)]
+
+
 def test_likelihood_sums_over_all_state_paths():
     r = np.random.default_rng(1)
     m = markov_model.Model(r.dirichlet([1] * 2), r.dirichlet([1] * 2, 2), r.dirichlet([1] * 4, 2).T)
