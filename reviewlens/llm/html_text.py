@@ -47,6 +47,7 @@ _CLOSED_BY = {
 }
 _HEAD_ONLY = {"base", "head", "html", "link", "meta", "noscript", "script", "style", "template", "title"}
 _SCOPES = {"table", "td", "th", "button", "body"}
+_IN_TABLE = {"tr", "td", "th", "thead", "tbody", "tfoot"}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -92,7 +93,7 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        barriers = set() if tag in _SCOPES else {"td", "th"} - {tag}
+        barriers = set() if tag in _SCOPES else {"table"} if tag in _IN_TABLE else {"td", "th"}
         node = self.at
         while node.parent is not None and node.tag != tag:
             if node.tag in barriers:
@@ -151,28 +152,58 @@ def _visible(node: _Node) -> bool:
     return not _HIDDEN_STYLE.search(node.attributes.get("style") or "")
 
 
-def _rows(table: _Node) -> Iterator[_Node]:
-    """The table's own visible rows, in order; sections and stray wrappers are looked through."""
-    stack = list(reversed(table.children))
+def _parts(table: _Node) -> tuple[list[list[_Node]], list[_Node | str]]:
+    """The visible cells of each of the table's own rows, and all other visible content, in order.
+
+    Sections and stray wrappers are looked through, between rows and inside them. Cells outside a
+    row open one, which goes on until the next row begins.
+    """
+    rows: list[list[_Node]] = []
+    other: list[_Node | str] = []
+    implied = False
+    holds: set[int] = set()  # nodes with a row or cell of this table somewhere below them
+    stack = [c for c in table.children if isinstance(c, _Node)]
     while stack:
         node = stack.pop()
-        if isinstance(node, str) or node.tag == "table" or not _visible(node):
+        if node.tag in _IN_TABLE:
+            up = node
+            while up is not table and id(up) not in holds:
+                holds.add(id(up))
+                up = up.parent
+        if node.tag not in ("table", "td", "th"):
+            stack += [c for c in node.children if isinstance(c, _Node)]
+    # (node or text, whether it lies in a row)
+    walk: list[tuple[_Node | str, bool]] = [(c, False) for c in reversed(table.children)]
+    while walk:
+        node, inside = walk.pop()
+        if isinstance(node, str):
+            other.append(node)
+        elif not _visible(node):
             continue
-        if node.tag == "tr":
-            yield node
+        elif node.tag in ("td", "th"):
+            if not inside and not implied:
+                rows.append([])
+                implied = True
+            rows[-1].append(node)
+        elif id(node) in holds:
+            if node.tag in _IN_TABLE:
+                implied = False
+            if node.tag == "tr":
+                rows.append([])
+            walk += [(c, inside or node.tag == "tr") for c in reversed(node.children)]
         else:
-            stack += reversed(node.children)
+            other.append(node)
+    return rows, other
 
 
-def _table_lines(table: _Node) -> list[str]:
+def _table_lines(table_rows: list[list[_Node]]) -> list[str]:
     rows = []
-    for row in _rows(table):
+    for row in table_rows:
         cells = []
-        for cell in row.children:
-            if isinstance(cell, _Node) and cell.tag in ("td", "th") and _visible(cell):
-                span = cell.attributes.get("colspan") or "1"
-                cells.append(" ".join(_render(cell).split()))
-                cells += [""] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() and int(span) else 0)
+        for cell in row:
+            span = cell.attributes.get("colspan") or "1"
+            cells.append(" ".join(_render(cell).split()))
+            cells += [""] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() and int(span) else 0)
         if any(cells):
             rows.append(cells)
     widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
@@ -182,13 +213,19 @@ def _table_lines(table: _Node) -> list[str]:
 def _render(top: _Node) -> str:
     """Walk a subtree with a stack of its own, so that deep nesting can't exhaust Python's."""
     page = _Page()
-    # (node or text or closing action, margin, preformatted)
+    # (node or text or closing action or a table's rows, margin, preformatted)
     stack: list[tuple] = [(child, "", False) for child in reversed(top.children)]
     numbers: dict[int, int] = {}
     while stack:
         node, margin, keep = stack.pop()
         if isinstance(node, int):
             page.end(node)
+        elif isinstance(node, list):
+            page.end()
+            for line in _table_lines(node):
+                page.text(line, True, margin)
+                page.end()
+            page.end(1)
         elif isinstance(node, str):
             page.text(node, keep, margin)
         elif not _visible(node):
@@ -199,15 +236,14 @@ def _render(top: _Node) -> str:
             page.text(node.attributes.get("alt") or "", keep, margin)
         elif node.tag == "table":
             page.end(1)
-            # Captions, and content that stands in a table outside its rows.
-            loose = [c for c in node.children if isinstance(c, _Node) and c.tag == "caption"]
-            for caption in filter(_visible, loose):
-                page.text(" ".join(_render(caption).split()), True, margin)
-                page.end()
-            for line in _table_lines(node):
-                page.text(line, True, margin)
-                page.end()
-            page.end(1)
+            # Captions, and all content that stands in the table outside its cells, come first.
+            rows, other = _parts(node)
+            stack.append((rows, margin, keep))
+            for part in other:
+                if isinstance(part, _Node) and part.tag == "caption":
+                    page.text(" ".join(_render(part).split()), True, margin)
+                    page.end()
+            stack += [(p, margin, False) for p in reversed(other) if isinstance(p, str) or p.tag != "caption"]
         else:
             blank = _BLOCKS.get(node.tag)
             if blank is not None:

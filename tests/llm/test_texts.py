@@ -98,6 +98,21 @@ def test_page_layout():
     assert render_html(None) == "" and render_html("<b") in ("", "<b")
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<table><td>text</table>", "text"),
+        ("<table><tr><td>a</tr></tr><td>b<td>c<tr><td>d</table>", "a\nb  c\nd"),
+        ("<table><tr><form><td>text<td>more</form><tr><td>x</table>", "text  more\nx"),
+        ("<table><caption>Cap</caption>loose<div>block</div><tr><td>cell</table>", "Cap\nloose\nblock\ncell"),
+        ("<table><tr><td>a</td><table><tr><td>inner</table><tr><td>b</table>", "inner\n\na\nb"),
+        ("<table><tr>stray<td>a</tr><tr hidden><td>no</table>", "stray\na"),
+    ],
+)
+def test_all_visible_table_content_is_kept(html, text):
+    assert render_html(html) == text
+
+
 def test_quality_measures_and_verdict(spark):
     m = measure(["a b c a b c x", None, "", "l#\nl#\n\nk"])
     assert m.n_words.tolist() == [7, 0, 0, 3] and m.n_repeat_words.tolist() == [6, 0, 0, 0]
