@@ -103,8 +103,9 @@ def find_overlap(
     hit = hit.groupBy(*who).agg(F.count(F.lit(1)).alias("_hit"))
     held = found.select(*who, F.explode("items").alias("i")).distinct()
     held = held.groupBy(*who).agg(F.sort_array(F.collect_list("i")).alias("_items"))
+    # Items without an id are in no list, but their words are hits all the same.
     shared = hit.alias("h").join(
-        held.alias("i"), F.col("h._key").eqNullSafe(F.col("i._key")) & (F.col("h._mark") == F.col("i._mark"))
+        held.alias("i"), F.col("h._key").eqNullSafe(F.col("i._key")) & (F.col("h._mark") == F.col("i._mark")), "left"
     ).select(F.col("h._key").alias("_key"), F.col("h._mark").alias("_mark"), "_hit", "_items")
 
     added = {

@@ -46,3 +46,10 @@ def test_hits_equal_those_of_a_plain_search(spark, monkeypatch, broadcast):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in found), key=str) == _expected(docs, items)
+
+
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "so one two three it is"), (2, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three")], "item_id long, text string")
+    found = benchmark_overlap.find_overlap(docs, items).collect()
+    assert {(r.doc_id, r.n_hit, tuple(r["items"]), r.contaminated) for r in found} == {(1, 3, (), True), (2, 0, (), False)}
