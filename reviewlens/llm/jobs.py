@@ -19,11 +19,14 @@ from reviewlens.llm.near_duplicates import find_near_duplicates
 from reviewlens.llm.packing import pack_documents
 from reviewlens.llm.personal_data import BASE_KINDS, find_spans
 from reviewlens.llm.quality import assess
+from reviewlens.llm.token_alignment import align_tokenizers
 from reviewlens.llm.token_files import token_file_digest, write_token_file
+from reviewlens.llm.vector_duplicates import find_near_vectors
 from reviewlens.session import table_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 VOCABULARY_SIZE = 50257
+OTHER_VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def _vocabulary(folder: str | None) -> str:
@@ -95,3 +98,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents."""
     return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near copies of every embedding vector among those of its label."""
+    return find_near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    other = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], OTHER_VOCABULARY_FILE)
+    aligned = align_tokenizers(_table(spark, data_dir, "documents"), _vocabulary(tokenizer_dir), other, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
