@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.words import runs
 from reviewlens.session import checkpoint_root, table_dir
 
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 
 # A piece starts at a space or line end that follows something else than white space.
 _PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
@@ -75,7 +75,7 @@ class Aligned:
 class Aligner:
     """Aligns texts under two tokenizers; keeps at most about ``max_pieces`` aligned pieces."""
 
-    def __init__(self, file_a: str, file_b: str, max_pieces: int = 400_000):
+    def __init__(self, file_a: str, file_b: str, max_pieces: int = 250_000):
         # One task has one core; threads of the tokenizer's own would only contend for it.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
@@ -123,7 +123,7 @@ class Aligner:
     def _learn(self, pieces: list[str]) -> None:
         """Align new pieces, all in one text; pieces are halved to find those with changed bytes."""
         text = "".join(pieces)
-        ids_a = np.array(self._a.encode(text, add_special_tokens=False).ids, np.int64)
+        ids_a = np.array(self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         ids_b = np.array(self._b.encode("\n" + text)[2:], np.int64)  # the line end keeps B from adding a space
         data = text.encode()
         if not (b"".join(map(self._bytes_a.__getitem__, ids_a)) == data == b"".join(map(self._bytes_b.__getitem__, ids_b))):
@@ -136,7 +136,8 @@ class Aligner:
         ends_a, ends_b = np.cumsum(self._length_a[ids_a]), np.cumsum(self._length_b[ids_b])
         ends = np.cumsum([len(p.encode()) for p in pieces])
         # Between two neighbouring token ends lies the overlap of exactly one A and one B token.
-        cuts = np.union1d(ends_a, ends_b)
+        cuts = np.sort(np.r_[ends_a, ends_b], kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
         both = np.flatnonzero((ends_a[at_a] == cuts) & (ends_b[at_b] == cuts))
         stop_a, stop_b = (at_a[both] + 1).tolist(), (at_b[both] + 1).tolist()
