@@ -8,7 +8,8 @@ spent when it reaches the end of another word makes the two neighbours.
 The trie is built on the way, from the words that still share a node with others. An edge runs to the
 next node where words part, so the levels grow with the words' branches and not with their length.
 One edit leaves the first or the last half of a word as it is: words are walked from both ends, and
-an edit is only tried behind the middle, where few edges are left.
+an edit is only tried behind the middle, where few edges are left. So the walk can start behind as many
+letters as half the shortest word has.
 
 Defined results: null words are ignored; repeated rows are further occurrences; letter case counts;
 an empty table gives an empty result.
@@ -21,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import checkpoint_root
+from reviewlens.session import checkpoint_root, shuffles_released
 
 MIN_LENGTH = 6
 MIN_COUNT = 5
@@ -57,11 +58,18 @@ def _follow(states: DataFrame, rest: Column, label: Column, edits: Column) -> Da
 def near_words(words: DataFrame, word: str = "word") -> DataFrame:
     """All pairs (word, other) of distinct words that are one edit apart, in both directions."""
     checkpoint_root(words.sparkSession)
+    with shuffles_released(words.sparkSession):
+        return _near_words(words, word)
+
+
+def _near_words(words: DataFrame, word: str) -> DataFrame:
     own = words.select(F.col(word).alias("word")).where("word is not null").distinct()
-    ends = F.explode(F.array(F.struct(F.lit(0).alias("node"), F.col("word").alias("rest")), F.struct(F.lit(1).alias("node"), F.reverse("word").alias("rest"))))
-    states = own.select("word", ends.alias("e")).select(
-        "word", F.floor(F.length("word") / 2).alias("half"), F.lit(0).alias("position"), "e.rest",
-        F.col("e.node").cast("bigint").alias("node"), F.lit(0).alias("edits"), F.lit(None).cast("string").alias("other"),
+    skipped = (own.agg(F.min(F.length("word"))).first()[0] or 0) // 2
+    ends = [F.struct(F.lit(end).alias("end"), letters.alias("letters")) for end, letters in enumerate((F.col("word"), F.reverse("word")))]
+    states = own.select("word", F.explode(F.array(*ends)).alias("e")).select(
+        "word", F.floor(F.length("word") / 2).cast("int").alias("half"), F.lit(skipped).alias("position"),
+        F.substring("e.letters", F.lit(skipped + 1), F.length("word")).alias("rest"),
+        F.xxhash64("e.end", F.substring("e.letters", 1, skipped)).alias("node"), F.lit(0).alias("edits"), F.lit(None).cast("string").alias("other"),
     ).checkpoint()
     found = []
     while not states.isEmpty():
