@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +43,16 @@ def table_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reviewlens-tables/{name}/{uuid.uuid4().hex}"
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table as written to a folder of its own and read back, which ends its lineage.
+
+    Takes a fraction of a checkpoint's room, since columns are compressed.
+    """
+    path = table_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
