@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import checkpoint_root, shuffles_released
+from reviewlens.session import shuffles_released, stored
 
 MIN_LENGTH = 6
 MIN_COUNT = 5
@@ -57,9 +57,8 @@ def _follow(states: DataFrame, rest: Column, label: Column, edits: Column) -> Da
 
 def near_words(words: DataFrame, word: str = "word") -> DataFrame:
     """All pairs (word, other) of distinct words that are one edit apart, in both directions."""
-    checkpoint_root(words.sparkSession)
     with shuffles_released(words.sparkSession):
-        return _near_words(words, word)
+        return stored(_near_words(words, word), "near_words")
 
 
 def _near_words(words: DataFrame, word: str) -> DataFrame:
@@ -70,22 +69,26 @@ def _near_words(words: DataFrame, word: str) -> DataFrame:
         "word", F.floor(F.length("word") / 2).cast("int").alias("half"), F.lit(skipped).alias("position"),
         F.substring("e.letters", F.lit(skipped + 1), F.length("word")).alias("rest"),
         F.xxhash64("e.end", F.substring("e.letters", 1, skipped)).alias("node"), F.lit(0).alias("edits"), F.lit(None).cast("string").alias("other"),
-    ).checkpoint()
+    )
+    states = stored(states, "spelling_states")
     found = []
     while not states.isEmpty():
         # The end of a word is an edge with an empty letter.
         states = states.withColumn("letter", F.substring("rest", 1, 1))
         edges = states.where("edits = 0").groupBy("node", "letter").agg(
-            F.min("rest").alias("low"), F.max("rest").alias("high"), F.when(F.count(F.lit(1)) == 1, F.min("word")).alias("only")
-        ).select("node", "letter", _common("low", "high").alias("label"), "only")
-        along = _follow(states.join(edges, ["node", "letter"]), F.col("rest"), F.col("label"), F.col("edits"))
+            F.min("rest").alias("low"), F.max("rest").alias("high"), F.when(F.count(F.lit(1)) == 1, F.min("word")).alias("only"),
+            F.min(F.length("rest")).alias("least"), F.max(F.length("rest")).alias("most"),
+        ).select("node", "letter", _common("low", "high").alias("label"), "only", "least", "most")
+        along = states.join(edges, ["node", "letter"]).where("length(rest) between least and most")
+        along = _follow(along, F.col("rest"), F.col("label"), F.col("edits"))
         beside = states.where("edits = 0 and position >= half").withColumnRenamed("letter", "own").join(edges, "node")
         beside = beside.where("letter != own and letter != ''")
         past = F.substring("label", F.lit(2), F.length("label"))
-        replaced = _follow(beside.where("own != ''"), _after("rest", "own"), past, F.lit(1))
-        inserted = _follow(beside, F.col("rest"), past, F.lit(1))
+        # Words of the length that the edit makes must lie ahead.
+        replaced = _follow(beside.where("own != '' and length(rest) between least and most"), _after("rest", "own"), past, F.lit(1))
+        inserted = _follow(beside.where("length(rest) + 1 between least and most"), F.col("rest"), past, F.lit(1))
         # A deletion is an insertion seen from the other word. Words alone at their node have no neighbours ahead.
-        step = along.union(replaced).union(inserted).where("edits = 1 or other is null").select(*_STATE).checkpoint()
+        step = stored(along.union(replaced).union(inserted).where("edits = 1 or other is null").select(*_STATE), "spelling_states")
         found.append(step.where("other is not null").select("word", "other"))
         states = step.where("other is null")
     if not found:
@@ -97,11 +100,11 @@ def _near_words(words: DataFrame, word: str) -> DataFrame:
 
 def _roots(forms: DataFrame) -> DataFrame:
     """(word, root): the end of each word's chain of forms; every round doubles the steps taken."""
-    roots = forms.select("word", F.col("form").alias("root")).checkpoint()
+    roots = forms.select("word", F.col("form").alias("root"))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         step = roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
-        step = step.checkpoint()
+        step = stored(step, "word_roots")
         roots = step.select("word", "root")
         if step.where("moved").isEmpty():
             return roots
@@ -117,17 +120,19 @@ def group_spellings(
     last word reached by following forms, or the word itself. ``n``, ``n_near`` and ``form_n`` count the word's
     occurrences, its near words, and the form's occurrences.
     """
-    checkpoint_root(occurrences.sparkSession)
-    counts = occurrences.select(F.col(word).alias("word")).where(F.length("word") >= min_length)
-    counts = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).checkpoint()
-    near = near_words(counts).join(counts.toDF("other", "other_n"), "other").groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("top")
-    )
-    formed = -F.col("top.less") >= form_times * F.col("n")
-    judged = counts.join(near, "word", "left").select(
-        "word", F.when(formed, F.col("top.other")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(formed, -F.col("top.less")).alias("form_n"),
-    ).checkpoint()
-    return judged.join(_roots(judged.where("form is not null")), "word", "left").select(
+    with shuffles_released(occurrences.sparkSession):
+        counts = occurrences.select(F.col(word).alias("word")).where(F.length("word") >= min_length)
+        counts = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count), "word_counts")
+        near = near_words(counts).join(counts.toDF("other", "other_n"), "other").groupBy("word").agg(
+            F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("top")
+        )
+        formed = -F.col("top.less") >= form_times * F.col("n")
+        judged = counts.join(near, "word", "left").select(
+            "word", F.when(formed, F.col("top.other")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+            F.when(formed, -F.col("top.less")).alias("form_n"),
+        )
+        judged = stored(judged, "word_forms")
+        roots = _roots(judged.where("form is not null"))
+    return judged.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
