@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.indexing import dense_index
@@ -89,3 +89,28 @@ def vocabulary_list(vocab: DataFrame, name: str = "term") -> list[str]:
 def vectorizer(terms: list[str], input_col: str, output_col: str = "features") -> CountVectorizerModel:
     """Binary bag-of-words vectors over a fixed vocabulary, computed in the JVM."""
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col, binary=True)
+
+
+def typical_words(reviews: DataFrame, businesses: DataFrame, tokens: Column, k: int) -> DataFrame:
+    """``(category, rank, word, n, n_reviews, excess)``: the words most over-represented in each category's reviews.
+
+    A word's excess is its share of the category's reviews less its share of all. In one category, shares
+    have the same denominators, so the order follows whole numbers, without rounding. Words are counted by
+    business before businesses are multiplied by their categories.
+    """
+    docs = distinct_reviews(reviews, "business_id", "text").where("text is not null")
+    words = docs.select("business_id", F.explode(F.array_distinct(tokens)).alias("word")).where("word != ''")
+    here = words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    reviewed = docs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    kinds = businesses.select("business_id", F.explode(F.array_distinct("categories")).alias("category")).where("category is not null")
+    everywhere = here.groupBy("word").agg(F.sum("n").alias("m"))
+    total = reviewed.agg(F.sum("n")).scalar()
+    sizes = reviewed.join(kinds, "business_id").groupBy("category").agg(F.sum("n").alias("n_reviews"))
+    found = here.join(kinds, "business_id").groupBy("category", "word").agg(F.sum("n").alias("n"))
+    found = found.join(everywhere, "word").join(sizes, "category").withColumn("total", total)
+    exact = [F.col(c).cast("decimal(19,0)") for c in ("n", "total", "m", "n_reviews")]
+    found = found.withColumn("above", exact[0] * exact[1] - exact[2] * exact[3]).where("above > 0")
+    order = Window.partitionBy("category").orderBy(F.col("above").desc(), F.col("word").asc())
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "category", "rank", "word", "n", "n_reviews", (F.col("n") / F.col("n_reviews") - F.col("m") / F.col("total")).alias("excess")
+    )

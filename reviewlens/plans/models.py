@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import tokens_alnum, tokens_lower, tokens_space, tokens_whitespace, word_count
-from reviewlens.operators import embeddings, recommend, regression, sketches, topics, vocabulary
+from reviewlens.operators import embeddings, recommend, regression, sentiment, sketches, topics, vocabulary
 from reviewlens.operators.indexing import train_val_split
 from reviewlens.plans import text
 from reviewlens.session import checkpoint_root
@@ -133,6 +133,26 @@ def describe_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.describe_tree_rules(spark, models, text.vocab_index(spark, data_dir))
 
 
+# --- sentiment -------------------------------------------------------------------------------
+
+
+def review_sentiment(spark: SparkSession, data_dir: str, max_words: int = text.MAX_WORDS) -> DataFrame:
+    """Whether each rated review's author was satisfied, told from the review's words alone."""
+    checkpoint_root(spark)
+    label = (F.col("stars") >= sentiment.SATISFIED_STARS).cast("int").alias("label")
+    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), label, "text").where("label is not null")
+    docs = docs.select("review_id", "label", F.coalesce(tokens_whitespace("text"), F.array().cast("array<string>")).alias("tokens"))
+    terms = vocabulary.vocabulary_list(text.vocab_index(spark, data_dir, max_words))
+    rows = vocabulary.vectorizer(terms or [""], "tokens").transform(docs)
+    rows = _spread(train_val_split(rows.select("review_id", "label", "features"))).checkpoint(eager=True)
+    return sentiment.score_sentiment(rows)
+
+
+def review_sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often review_sentiment is right on validation reviews, next to always giving the commoner label."""
+    return sentiment.sentiment_accuracy(review_sentiment(spark, data_dir))
+
+
 # --- star-rating factorisation ---------------------------------------------------------------
 
 SWEEP_RANKS = tuple(range(1, 20)) + tuple(range(20, 201, 20))

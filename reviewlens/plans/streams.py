@@ -45,6 +45,14 @@ def stream_monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFram
     return aggregates.current_values(spark, f"{base}/table", ["month"])
 
 
+def stream_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of reviews on consecutive days, kept right as reviews stream in late or repeated."""
+    base = table_dir(spark, "stream_review_bursts")
+    q = aggregates.start_daily_reviews(spark, f"{data_dir}/reviews*.parquet", f"{base}/table", f"{base}/checkpoint")
+    q.awaitTermination()
+    return aggregates.review_bursts(spark, f"{base}/table")
+
+
 # Reference SQL: after all input has streamed through, each result equals a batch query.
 STREAM_INGEST_REVIEW_LINES_SQL = ingest_sql.INGEST_REVIEW_LINES_SQL
 STREAM_REVIEWS_PER_BUSINESS_SQL = (
@@ -55,3 +63,11 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_reviews,
        avg(stars) AS mean_stars
 FROM (SELECT DISTINCT review_id, date, stars FROM reviews) GROUP BY 1
 """
+STREAM_REVIEW_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT review_id, business_id, date, stars FROM reviews),
+d AS (SELECT business_id, date, count(*) AS n, count(stars) AS n_stars, sum(stars) AS total FROM r GROUP BY business_id, date),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY business_id ORDER BY date) AS INTEGER) AS run FROM d)
+SELECT business_id, min(date) AS first_date, max(date) AS last_date, CAST(sum(n) AS BIGINT) AS n_reviews,
+       sum(total) / nullif(sum(n_stars), 0) AS mean_stars
+FROM i GROUP BY business_id, run HAVING sum(n) >= 3
+"""

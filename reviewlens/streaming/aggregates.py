@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.operators.histories import bursts
 from reviewlens.sources.schemas import REVIEWS
 
 
@@ -106,3 +107,18 @@ def start_monthly_review_volume(spark: SparkSession, source: str, table: str, ch
         checkpoint,
         **opts,
     )
+
+
+def start_daily_reviews(spark: SparkSession, source: str, table: str, checkpoint: str, **opts) -> StreamingQuery:
+    """Running number of reviews, and number and sum of their stars, per business and day of the review."""
+    stream = review_stream(spark, source, opts.pop("max_files_per_trigger", None))
+    aggs = [F.count(F.lit(1)).alias("n"), F.count("stars").alias("n_stars"), F.sum("stars").alias("total")]
+    return start_running_aggregate(stream, [F.col("business_id"), F.col("date")], aggs, table, checkpoint, **opts)
+
+
+def review_bursts(spark: SparkSession, table: str, least: int = 3) -> DataFrame:
+    """The bursts of reviews known so far, from a table written by ``start_daily_reviews``.
+
+    A late review changes its day's row, and so creates, lengthens or joins bursts at the next reading.
+    """
+    return bursts(current_values(spark, table, ["business_id", "date"]), least)
