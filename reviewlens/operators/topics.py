@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.session import table_dir
+
 SEED = 42
 
 
@@ -41,16 +44,15 @@ def topic_term_weights(
 ) -> DataFrame:
     """``(topic, idx, term, weight)``: raw weights of the first vocabulary entries in the first topics.
 
-    ``topicsMatrix`` is the model itself (vocabulary x k) and is materialised on the driver;
-    only the requested corner becomes rows.
+    The model is stored, which its executors do by themselves, and only the wanted terms are read. There,
+    term i has the id -(i + 1), beside documents from 0 on.
     """
-    matrix = model.topicsMatrix().toArray()
-    rows = [
-        (t, i, float(matrix[i, t]))
-        for t in range(min(topics, matrix.shape[1]))
-        for i in range(min(terms, matrix.shape[0]))
-    ]
-    weights = spark.createDataFrame(rows, "topic int, idx int, weight double")
+    path = table_dir(spark, "topic_model")
+    model.write().save(path)
+    counts = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where(F.col("id").between(-terms, -1))
+    weights = counts.select(
+        (-F.col("id") - 1).cast("int").alias("idx"), F.posexplode(F.slice(vector_to_array("topicWeights"), 1, topics)).alias("topic", "weight")
+    )
     return weights.join(vocab.select("idx", "term").where(F.col("idx") < terms), "idx").select(
         "topic", "idx", "term", "weight"
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.operators.indexing import dense_index
-from reviewlens.session import checkpoint_root
+from reviewlens.session import checkpoint_root, table_dir
 from reviewlens.sources.tables import distinct_reviews
 
 
@@ -91,6 +93,27 @@ def vectorizer(terms: list[str], input_col: str, output_col: str = "features") -
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col, binary=True)
 
 
+_VECTORS = T.StructType([T.StructField("review_id", T.StringType()), T.StructField("features", VectorUDT())])
+
+
+def binary_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(review_id, features)``: sparse binary vectors of ``docs.tokens`` over a vocabulary of any size.
+
+    Tokens meet the vocabulary (term, idx) in a join, so no task or driver holds all of it. Vectors are
+    put together as their stored form and read back as vectors.
+    """
+    size = vocab.agg(F.coalesce(F.max("idx") + 1, F.lit(0))).first()[0]
+    held = docs.select("review_id", F.explode_outer(F.array_distinct("tokens")).alias("term")).join(vocab.select("term", "idx"), "term", "left")
+    rows = held.groupBy("review_id").agg(F.array_sort(F.collect_list("idx")).alias("indices"))
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(size).cast("int").alias("size"), "indices",
+        F.transform("indices", lambda _: F.lit(1.0)).alias("values"),
+    )
+    path = table_dir(docs.sparkSession, "binary_vectors")
+    rows.select("review_id", vector.alias("features")).write.parquet(path)
+    return docs.sparkSession.read.schema(_VECTORS).parquet(path)
+
+
 def typical_words(reviews: DataFrame, businesses: DataFrame, tokens: Column, k: int) -> DataFrame:
     """``(category, rank, word, n, n_reviews, excess)``: the words most over-represented in each category's reviews.
 

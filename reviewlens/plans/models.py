@@ -226,12 +226,8 @@ SHOWN_TERMS = 100
 def _topic_model(spark: SparkSession, data_dir: str):
     checkpoint_root(spark)
     vocab = text.vocab_drop_top(spark, data_dir).checkpoint(eager=True)
-    terms = vocabulary.vocabulary_list(vocab)
-    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").select(
-        "review_id", F.coalesce(tokens_lower("text"), F.array().cast("array<string>")).alias("tokens")
-    )
-    corpus = _spread(vocabulary.vectorizer(terms, "tokens").transform(docs).select("review_id", "features"))
-    corpus = corpus.checkpoint(eager=True)
+    docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").select("review_id", tokens_lower("text").alias("tokens"))
+    corpus = _spread(vocabulary.binary_vectors(docs, vocab)).checkpoint(eager=True)
     return topics.fit_lda(corpus, TOPICS, TOPIC_ITERATIONS), vocab
 
 
@@ -257,14 +253,17 @@ PROBE_WORDS = [
 NEIGHBOURS = 5
 
 
-def _word2vec(spark: SparkSession, data_dir: str, drop_empty: bool = False):
+def _word2vec(
+    spark: SparkSession, data_dir: str, drop_empty: bool = False, num_partitions: int = embeddings.TRAINING_PARTITIONS
+):
     """Word2Vec over one sentence per review; ``drop_empty`` removes the "" tokens that remain
     where a token had no letters or digits (kept by default)."""
     docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").where(F.col("text").isNotNull())
     tokens = tokens_alnum("text")
     if drop_empty:
         tokens = F.filter(tokens, lambda w: w != "")
-    return embeddings.fit_word2vec(docs.select("review_id", tokens.alias("tokens")))
+    checkpoint_root(spark)
+    return embeddings.fit_word2vec(_spread(docs.select("review_id", tokens.alias("tokens"))).checkpoint(eager=True), num_partitions=num_partitions)
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,18 @@ def test_word2vec_can_drop_empty_tokens(spark, sf001):
     without = {r.word for r in models._word2vec(spark, sf001, drop_empty=True).getVectors().collect()}
     assert ("" in with_empty) == ("" in frequent)
     assert "" not in without and without == with_empty - {""}
+
+
+def test_embeddings_and_topics_do_not_follow_the_shuffle_setting(spark, tiny):
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            vectors = {r.word: r.vector.toArray() for r in models._word2vec(spark, tiny, num_partitions=1).getVectors().collect()}
+            weights = models.topic_term_weights(spark, tiny).orderBy("topic", "idx").collect()
+            found.append((vectors, [(r.topic, r.idx, r.term, round(r.weight, 6)) for r in weights]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    (one, weights), (two, others) = found
+    assert weights == others and one.keys() == two.keys()
+    assert all((one[w] == two[w]).all() for w in one)

@@ -132,3 +132,13 @@ def test_sentiment_learns_a_telling_word_and_is_right_on_average(spark):
 def test_sentiment_of_equal_labels(spark, label):
     scored = sentiment.score_sentiment(_sentiment_rows(spark, lambda i: label))
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} == {label}
+
+
+def test_binary_vectors_equal_those_of_the_vectorizer(spark):
+    docs = spark.createDataFrame([("a", ["x", "y", "x"]), ("b", []), ("c", None), ("d", ["new"]), ("e", ["z", "x"])], "review_id string, tokens array<string>")
+    vocab = spark.createDataFrame([("x", 0), ("y", 1), ("z", 2)], "term string, idx int")
+    found = {r.review_id: r.features for r in vocabulary.binary_vectors(docs, vocab).collect()}
+    assert found == {
+        "a": Vectors.sparse(3, [0, 1], [1.0, 1.0]), "b": Vectors.sparse(3, [], []), "c": Vectors.sparse(3, [], []),
+        "d": Vectors.sparse(3, [], []), "e": Vectors.sparse(3, [0, 2], [1.0, 1.0]),
+    }
