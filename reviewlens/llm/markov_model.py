@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.words import mix, runs, word_hashes
-from reviewlens.session import checkpoint_root, table_dir
+from reviewlens.session import checkpoint_root, shuffles_released, table_dir
 
 STATES = 6
 SETTLED = 1e-3  # training ends when an iteration adds less to the mean log-likelihood of a token
@@ -310,7 +310,8 @@ def score_texts(
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     blocks = store_blocks(rows)
-    parameters = train(blocks.where("not held_out"))
+    with shuffles_released(documents.sparkSession):
+        parameters = train(blocks.where("not held_out"))
 
     def score(block: pd.Series, counts: np.ndarray) -> pd.DataFrame:
         symbols, sizes = np.frombuffer(block["symbols"], np.int32), np.frombuffer(block["sizes"], np.int64)

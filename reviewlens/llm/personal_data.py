@@ -38,6 +38,7 @@ _CREDENTIAL_CUES = (
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGITS = re.compile(r"[0-9]+")
+_DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -99,6 +100,8 @@ class Finder:
     def _expand(self, text: str) -> Iterator[tuple[int, int, str]]:
         ends = dict.fromkeys(KINDS, 0)
         number = 0  # end of the latest run of digits
+        # Of the latest run of address letters: its end, its last at-sign, and the seventh digit from its end.
+        address, sign, seventh = 0, -1, -1
         # Bytes lower A-Z alone, so that every place stays the same.
         lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
         for last, (kind, word) in self._anchors.iter(lowered):
@@ -143,9 +146,13 @@ class Finder:
                     while m and start > ends[kind] and text[start - 1].isascii() and text[start - 1].isalnum():
                         start -= 1
                     span = (start, m.end()) if m else None
-                elif m := _ADDRESS.match(text, at):
-                    if "@" in m[0] or word == "tel:" and sum(map(str.isdigit, m[0])) >= 7:
-                        span = (start, m.end())
+                else:
+                    if at >= address and (m := _ADDRESS.match(text, at)):
+                        address, sign = m.end(), text.rfind("@", at, m.end())
+                        digits = [d.start() for d in _DIGIT.finditer(text, at, address)][-7:]
+                        seventh = digits[0] if len(digits) == 7 else -1
+                    if at < address and (sign >= at or word == "tel:" and seventh >= at):
+                        span = (start, address)
                 if span:
                     ends[kind] = span[1]
                     yield *span, kind

@@ -48,7 +48,7 @@ def write_token_file(
     """Encode every whole text, append ``end_id``, and write the ids to ``path`` in key order.
 
     One range partitioning on the key moves the texts; encoding and coding follow in its tasks.
-    Equal keys are ordered by text. ``vocabulary`` is larger than every id.
+    Equal keys are ordered by a hash of their texts. ``vocabulary`` is larger than every id.
     """
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,8 +86,10 @@ def write_token_file(
             yield close()
 
     rows = documents.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange(shuffle_partitions(documents.sparkSession), "key", "text")
-    ordered.sortWithinPartitions("key", "text").mapInPandas(encode, _BLOCKS).write.parquet(path)
+    # Partition bounds come from a sample on the driver, which should hold no texts.
+    order = ["key", F.xxhash64("text"), "text"]
+    ordered = rows.repartitionByRange(shuffle_partitions(documents.sparkSession), *order[:2])
+    ordered.sortWithinPartitions(*order).mapInPandas(encode, _BLOCKS).write.parquet(path)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -113,6 +114,36 @@ def test_all_visible_table_content_is_kept(html, text):
     assert render_html(html) == text
 
 
+def test_layout_inside_table_cells_is_kept():
+    html = (
+        "<table><tr><td><h1>Title</h1><p>First para.<p>Second para.<ul><li>a<li>b</ul><pre>x  y\nz</pre></td><td>nav</td></tr>"
+        "<tr><td>k</td><td>v</td></tr></table>"
+    )
+    assert render_html(html) == "Title\n\nFirst para.\n\nSecond para.\n\n- a\n- b\n\nx  y\nz\nnav\nk  v"
+
+
+def test_spanned_rows_and_visibility():
+    assert render_html("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>") == "a  b\n   c\nd  e"
+    hidden = '<div style="visibility: hidden">no<ul><li>no</ul><p style="visibility:visible">yes<b> too</b></p>no</div><div style="display:none"><p style="visibility:visible">no</div>'
+    assert render_html(hidden) == "yes too"
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b><p>", "<li>", "<table><tr><td>", "<button><p>", "</i>", "<i><td></i>"])
+def test_pages_with_many_unclosed_tags_end_soon(tag):
+    start = time.process_time()
+    assert "end" in render_html("<i><div>" + tag * 50_000 + "end")
+    assert time.process_time() - start < 20
+
+
+def test_texts_of_repeated_cues_end_soon():
+    finder, start = Finder(), time.process_time()
+    for cue in ("tel:", "mailto:", "account ", "token=", "://", "a@", "+1", "1.", "iban "):
+        finder.spans(cue * (1_000_000 // len(cue)))
+    assert time.process_time() - start < 60
+    text = "mailto:tel:1234567sip:tel:123 xmpp:tel:me@here.example/tel:"
+    assert [s for s in finder.spans(text) if s[2] == "address"] == [(7, 29, "address"), (30, 58, "address")]
+
+
 def test_quality_measures_and_verdict(spark):
     m = measure(["a b c a b c x", None, "", "l#\nl#\n\nk"])
     assert m.n_words.tolist() == [7, 0, 0, 3] and m.n_repeat_words.tolist() == [6, 0, 0, 0]
