@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import (
@@ -95,3 +95,30 @@ def merge_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         stored = stored.withColumn("source", F.lit("stored"))
     kept = stored.select(*cols, "source").join(latest.select("review_id"), "review_id", "left_anti")
     return kept.unionByName(latest.select(*cols, "source"))
+
+
+def _city_key(city: Column) -> Column:
+    """A folder name for any city: names may be empty, null, long, or differ in case alone."""
+    return F.when(city.isNull(), "none").otherwise(F.concat(F.lit("c"), F.md5(city)))
+
+
+def store_by_city(reviews: DataFrame, businesses: DataFrame, path: str) -> DataFrame:
+    """Store de-duplicated reviews in folders by the city of their business, and return the table.
+
+    Reviews that the table already has are not stored again, so the same input can be stored twice. Folders
+    of large cities are written by several tasks.
+    """
+    spark = reviews.sparkSession
+    rows = dedup_reviews(reviews).join(businesses.select("business_id", "city"), "business_id", "left")
+    rows = rows.select("city", *REVIEW_COLUMNS, _city_key(F.col("city")).alias("city_key"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select("review_id"), "review_id", "left_anti").select(*rows.columns)
+    rows.hint("rebalance", "city_key").write.mode("append").partitionBy("city_key").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).drop("city_key")
+
+
+def reviews_of_city(spark: SparkSession, path: str, city: str | None) -> DataFrame:
+    """One city's reviews from a table written by ``store_by_city``; no other folder is read."""
+    name = F.lit(city).cast("string")
+    return spark.read.parquet(path).where((F.col("city_key") == _city_key(name)) & F.col("city").eqNullSafe(name)).drop("city_key")

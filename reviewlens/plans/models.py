@@ -215,6 +215,30 @@ def als_top_n_recommendations(spark: SparkSession, data_dir: str, rank: int = RA
     return top.join(users, "user").join(items, "item").select("user_id", "rank", "business_id", "prediction")
 
 
+LIKED_STARS = 4
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str, rank: int = RANK, n: int = TOP_N) -> DataFrame:
+    """How many places that users went on to like the recommender finds, next to the most reviewed ones."""
+    train, val, _ = _encoded_split(spark, data_dir)
+    pairs = train.select("user", "item").distinct()
+    liked = recommend.seen_in(val.where(F.col("rating") >= LIKED_STARS), train).select("user", "item").distinct()
+    liked = liked.join(pairs, ["user", "item"], "left_anti").checkpoint()
+    judged = liked.select("user").distinct()
+    size = liked.agg(F.count_distinct("user").alias("n_users"), F.count(F.lit(1)).alias("n_liked"))
+    hits = recommend.popular_hits(train, liked, n).select(F.lit("popular").alias("method"))
+    if not judged.isEmpty():
+        model = recommend.als(rank).fit(train)
+        best = recommend.top_n_unrated(model, pairs.join(judged, "user", "left_semi"), n)
+        hits = hits.union(best.join(liked, ["user", "item"]).select(F.lit("model").alias("method")))
+    found = hits.groupBy("method").agg(F.count(F.lit(1)).alias("n_hits"))
+    methods = spark.createDataFrame([("model",), ("popular",)], "method string").join(F.broadcast(found), "method", "left")
+    n_hits = F.coalesce("n_hits", F.lit(0))
+    return methods.crossJoin(F.broadcast(size)).select(
+        "method", "n_users", "n_liked", n_hits.alias("n_hits"), F.when(F.col("n_liked") > 0, n_hits / F.col("n_liked")).alias("hit_rate")
+    )
+
+
 # --- topics ----------------------------------------------------------------------------------
 
 TOPICS = 100

@@ -15,7 +15,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from reviewlens.operators import histories, network, overlap, places, sentiment, vocabulary
+from reviewlens.operators import friends, histories, network, overlap, places, recommend, sentiment, vocabulary
+from reviewlens.operators.reviews import reviews_of_city, store_by_city
 
 
 @pytest.mark.parametrize("block_sets", [1000, 7])
@@ -142,3 +143,44 @@ def test_binary_vectors_equal_those_of_the_vectorizer(spark):
         "a": Vectors.sparse(3, [0, 1], [1.0, 1.0]), "b": Vectors.sparse(3, [], []), "c": Vectors.sparse(3, [], []),
         "d": Vectors.sparse(3, [], []), "e": Vectors.sparse(3, [0, 2], [1.0, 1.0]),
     }
+
+
+def test_suggestions_with_a_friend_that_all_list(spark):
+    users = [(f"u{i:02}", ["hub", "hub", None, f"u{i:02}", f"u{(i + 1) % 40:02}"]) for i in range(40)] + [("hub", [f"u{i:02}" for i in range(0, 40, 3)] + ["gone"])]
+    table = spark.createDataFrame(users, "user_id string, friends array<string>")
+    lists = {u: {f for f in friends if f and f != u} for u, friends in users}
+    expected = []
+    for user, own in lists.items():
+        counts = {c: sum(c in lists.get(f, ()) for f in own) for c in lists if c != user and c not in own}
+        best = sorted((-n, c) for c, n in counts.items() if n)[:10]
+        expected += [(user, i + 1, c, -n) for i, (n, c) in enumerate(best)]
+    assert sorted(map(tuple, friends.friend_suggestions(table, block_users=6).collect())) == sorted(expected)
+
+
+def test_cities_are_kept_as_they_are_and_stored_once(spark, odd, tmp_path):
+    reviews = spark.read.parquet(f"{odd}/reviews.parquet")
+    ids = [r[0] for r in reviews.select("business_id").distinct().orderBy("business_id").limit(7).collect()]
+    cities = ["", " ", "007", "Bonn", "bonn", "Bonn ", "x/y=" + "z" * 300]
+    businesses = spark.createDataFrame(list(zip(ids, cities)), "business_id string, city string")
+    path = str(tmp_path / "cities")
+    first = store_by_city(reviews, businesses, path).count()
+    table = store_by_city(reviews, businesses, path)
+    assert table.count() == first == reviews.select("review_id").distinct().count()
+    for business, city in zip(ids, cities):
+        found = reviews_of_city(spark, path, city)
+        assert {r.business_id for r in found.select("business_id").collect()} == {business}
+        assert found.count() == table.where(F.col("city") == city).count()
+    assert reviews_of_city(spark, path, None).count() == table.where("city is null").count() > 0
+
+
+def test_popular_hits_equal_those_of_listing_recommendations(spark):
+    rnd = random.Random(8)
+    train = [(u, min(39, int(rnd.expovariate(0.1)))) for u in range(30) for _ in range(rnd.choice([1, 5, 60]))]
+    liked = sorted({(u, i) for u in range(30) for i in range(40) if rnd.random() < 0.3} - set(train))
+    liked = [(u, i) for u, i in liked if i in {x for _, x in train}]
+    counts = {i: sum(x == i for _, x in train) for _, i in train}
+    order = sorted(counts, key=lambda i: (-counts[i], i))
+    expected = {(u, i) for u, i in liked if i in [x for x in order if (u, x) not in set(train)][:10]}
+    schema = "user int, item int"
+    found = recommend.popular_hits(spark.createDataFrame(train, schema), spark.createDataFrame(liked, schema)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
