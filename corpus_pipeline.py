@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept and returns those it keeps, with the same
 columns; the last returns the packed sequences. ``run`` writes every stage's result to the shared
 folder and reads it back, so a lost executor never costs more than the stage at work.
+
+All stages take documents with further columns of any name, and return an empty table for one. Texts may
+be null or empty: the first stage drops them, the others keep them, and the last packs just their end id.
+Repeated rows are copies, of which the second stage keeps one.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from reviewlens.llm.near_duplicates import find_near_duplicates
 from reviewlens.llm.packing import pack_documents
 from reviewlens.llm.personal_data import redact
 from reviewlens.llm.quality import assess
-from reviewlens.session import table_dir
+from reviewlens.session import stored, table_dir
 
 
 def _row() -> Column:
@@ -33,9 +37,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies."""
-    numbered = docs.select(_row(), "text", F.monotonically_increasing_id().alias("_number"))
-    first = find_near_duplicates(numbered, key="_number").where("first_of_component").select("_number")
-    return numbered.drop("text").join(first, "_number", "left_semi").select("_row.*")
+    # Stored, since numbers would change if the documents were read in other portions.
+    numbered = stored(docs.select(_row(), F.monotonically_increasing_id().alias("_number")), "numbered_documents")
+    texts = numbered.select("_number", "_row.text")
+    first = find_near_duplicates(texts, key="_number").where("first_of_component").select("_number")
+    return numbered.join(first, "_number", "left_semi").select("_row.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +52,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind; the length column follows the text."""
-    return redact(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Replace personal data by its kind; a length column ``n_chars`` follows the text."""
+    hidden = redact(docs)
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
