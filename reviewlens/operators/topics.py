@@ -39,6 +39,13 @@ def topic_top_terms(model: LDAModel, vocab: DataFrame, topics: int = 5, terms: i
     return pairs.join(vocab.select("idx", "term"), "idx").select("topic", "pos", "term", "weight")
 
 
+def _topic_counts(spark: SparkSession, model: LDAModel) -> DataFrame:
+    """``(id, topicWeights)``: the expected counts per topic of all terms and documents, from the stored model."""
+    path = table_dir(spark, "topic_model")
+    model.write().save(path)
+    return spark.read.parquet(f"{path}/oldModel/data/topicCounts")
+
+
 def topic_term_weights(
     spark: SparkSession, model: LDAModel, vocab: DataFrame, topics: int = 5, terms: int = 100
 ) -> DataFrame:
@@ -47,12 +54,27 @@ def topic_term_weights(
     The model is stored, which its executors do by themselves, and only the wanted terms are read. There,
     term i has the id -(i + 1), beside documents from 0 on.
     """
-    path = table_dir(spark, "topic_model")
-    model.write().save(path)
-    counts = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where(F.col("id").between(-terms, -1))
+    counts = _topic_counts(spark, model).where(F.col("id").between(-terms, -1))
     weights = counts.select(
         (-F.col("id") - 1).cast("int").alias("idx"), F.posexplode(F.slice(vector_to_array("topicWeights"), 1, topics)).alias("topic", "weight")
     )
     return weights.join(vocab.select("idx", "term").where(F.col("idx") < terms), "idx").select(
         "topic", "idx", "term", "weight"
     )
+
+
+def leading_topics(spark: SparkSession, model: LDAModel, corpus: DataFrame) -> DataFrame:
+    """The documents the model was trained on, with ``topic`` and ``share``: their largest topic, ties to the smaller number.
+
+    Both are null where a document has no terms. Training numbers documents by their place, so ``corpus``
+    must be the checkpointed table that the model was fitted to, whose rows keep theirs. The shares come from
+    the stored model: transforming documents would load all term weights into every task.
+    """
+    counts = _topic_counts(spark, model).where("id >= 0").select("id", vector_to_array("topicWeights").alias("counts"))
+    largest = F.array_max("counts")
+    shares = counts.select(
+        "id",
+        (F.array_position("counts", largest) - 1).cast("int").alias("topic"),
+        (largest / F.aggregate("counts", F.lit(0.0), lambda total, n: total + n)).alias("share"),
+    )
+    return corpus.withColumn("id", F.monotonically_increasing_id()).join(shares, "id", "left").drop("id")

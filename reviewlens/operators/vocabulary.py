@@ -93,11 +93,11 @@ def vectorizer(terms: list[str], input_col: str, output_col: str = "features") -
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col, binary=True)
 
 
-_VECTORS = T.StructType([T.StructField("review_id", T.StringType()), T.StructField("features", VectorUDT())])
+_VECTORS = T.StructType().add("review_id", "string").add("n_terms", "long").add("features", VectorUDT())
 
 
 def binary_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(review_id, features)``: sparse binary vectors of ``docs.tokens`` over a vocabulary of any size.
+    """``(review_id, n_terms, features)``: sparse binary vectors of ``docs.tokens`` over a vocabulary of any size.
 
     Tokens meet the vocabulary (term, idx) in a join, so no task or driver holds all of it. Vectors are
     put together as their stored form and read back as vectors.
@@ -110,7 +110,8 @@ def binary_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
         F.transform("indices", lambda _: F.lit(1.0)).alias("values"),
     )
     path = table_dir(docs.sparkSession, "binary_vectors")
-    rows.select("review_id", vector.alias("features")).write.parquet(path)
+    n_terms = F.size("indices").cast("long").alias("n_terms")
+    rows.select("review_id", n_terms, vector.alias("features")).write.parquet(path)
     return docs.sparkSession.read.schema(_VECTORS).parquet(path)
 
 

@@ -243,16 +243,24 @@ def recommendation_hits(spark: SparkSession, data_dir: str, rank: int = RANK, n:
 
 TOPICS = 100
 TOPIC_ITERATIONS = 20
+# Prior on a review's mixture of topics. Spark's own choice, 1.5 for 100 topics, makes every review
+# nearly an even mixture of all topics, which says nothing about it.
+TOPIC_MIXTURE = 1.01
 SHOWN_TOPICS = 5
 SHOWN_TERMS = 100
 
 
-def _topic_model(spark: SparkSession, data_dir: str):
+def _topic_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The reviews' vectors and the vocabulary behind them, both checkpointed."""
     checkpoint_root(spark)
     vocab = text.vocab_drop_top(spark, data_dir).checkpoint(eager=True)
     docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").select("review_id", tokens_lower("text").alias("tokens"))
-    corpus = _spread(vocabulary.binary_vectors(docs, vocab)).checkpoint(eager=True)
-    return topics.fit_lda(corpus, TOPICS, TOPIC_ITERATIONS), vocab
+    return _spread(vocabulary.binary_vectors(docs, vocab)).checkpoint(eager=True), vocab
+
+
+def _topic_model(spark: SparkSession, data_dir: str):
+    corpus, vocab = _topic_corpus(spark, data_dir)
+    return topics.fit_lda(corpus, TOPICS, TOPIC_ITERATIONS, TOPIC_MIXTURE), vocab
 
 
 def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,6 +275,16 @@ def topic_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_term_weights(spark, model, vocab, SHOWN_TOPICS, SHOWN_TERMS)
 
 
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each review is mainly about: its leading topic in the topic model, and that topic's share."""
+    corpus, vocab = _topic_corpus(spark, data_dir)
+    if vocab.isEmpty():
+        found = corpus.select("*", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("share"))
+    else:
+        found = topics.leading_topics(spark, topics.fit_lda(corpus, TOPICS, TOPIC_ITERATIONS, TOPIC_MIXTURE), corpus)
+    return found.select("review_id", "n_terms", "topic", "share")
+
+
 # --- word embeddings -------------------------------------------------------------------------
 
 # Probe words for the nearest-word listing: dining and place terms.

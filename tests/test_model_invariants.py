@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +141,22 @@ def test_lda_separates_disjoint_vocabularies(spark):
     assert len(weights) == 16 and all(r.weight >= 0 and math.isfinite(r.weight) for r in weights)
 
 
+def test_leading_topics_tell_disjoint_groups_apart(spark):
+    rnd = random.Random(5)
+    terms = [f"{group}{i}" for group in "ab" for i in range(300)]
+    docs = [(f"{'ab'[i % 2]}{i}", rnd.sample(terms[i % 2 * 300 :][:300], 10)) for i in range(2000)] + [("none", []), ("null", None)]
+    vocab = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, idx int")
+    docs = spark.createDataFrame(docs, "review_id string, tokens array<string>")
+    corpus = vocabulary.binary_vectors(docs, vocab).checkpoint()
+    model = topics.fit_lda(corpus, models.TOPICS, models.TOPIC_ITERATIONS, models.TOPIC_MIXTURE)
+    rows = topics.leading_topics(spark, model, corpus).collect()
+    assert len(rows) == 2002
+    assert {(r.review_id, r.topic, r.share) for r in rows if r.n_terms == 0} == {("none", None, None), ("null", None, None)}
+    led = Counter((r.topic, r.review_id[0]) for r in rows if r.n_terms)
+    assert sum(max(led[t, "a"], led[t, "b"]) for t in range(models.TOPICS)) >= 1900
+    assert all(0.01 <= r.share <= 1 for r in rows if r.n_terms)
+
+
 def test_word_neighbours_obey_their_laws(spark, sf001):
     model = models._word2vec(spark, sf001)
     vocab_size = model.getVectors().count()

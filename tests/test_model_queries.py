@@ -7,7 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import tokens_lower
 from reviewlens.plans import models, text
+from reviewlens.sources.tables import distinct_reviews, read_table
 from tests.oracle import duck
 
 
@@ -99,6 +101,18 @@ def test_topic_queries_obey_their_laws(spark, tiny):
     assert all(r.weight >= 0 and math.isfinite(r.weight) and vocab[r.idx] == r.term for r in raw)
 
 
+def test_every_review_has_a_topic_if_it_has_terms(spark, odd):
+    rows = models.review_topics(spark, odd).collect()
+    vocab = {r.term for r in text.vocab_drop_top(spark, odd).collect()}
+    want = {
+        r.review_id: len(set(r.tokens or []) & vocab)
+        for r in distinct_reviews(read_table(spark, odd, "reviews"), "text").select("review_id", tokens_lower("text").alias("tokens")).collect()
+    }
+    assert len(rows) == len(want) and {r.review_id: r.n_terms for r in rows} == want
+    for r in rows:
+        assert (0 <= r.topic < 100 and 0.01 <= r.share <= 1) if r.n_terms else (r.topic is None and r.share is None)
+
+
 def test_training_only_vocabulary_sees_no_validation_text(spark, tiny):
     from reviewlens.functions.text import tokens_space
     from reviewlens.operators import vocabulary
