@@ -7,9 +7,9 @@ spent when it reaches the end of another word makes the two neighbours.
 
 The trie is built on the way, from the words that still share a node with others. An edge runs to the
 next node where words part, so the levels grow with the words' branches and not with their length.
-One edit leaves the first or the last half of a word as it is: words are walked from both ends, and
-an edit is only tried behind the middle, where few edges are left. So the walk can start behind as many
-letters as half the shortest word has.
+One edit leaves the first or the last half of the shorter word as it is. So words are walked from both
+ends, in one trie for each length of the shorter word, and each walk starts behind half that length, where
+few words are left together.
 
 Defined results: null words are ignored; repeated rows are further occurrences; letter case counts;
 an empty table gives an empty result.
@@ -28,7 +28,7 @@ MIN_LENGTH = 6
 MIN_COUNT = 5
 FORM_TIMES = 5  # a form is at least so many times as frequent as its variant
 
-_STATE = ["word", "half", "position", "rest", "node", "edits", "other"]
+_STATE = ["word", "shorter", "position", "rest", "node", "edits", "other"]
 
 
 def _common(low: str, high: str) -> Column:
@@ -43,6 +43,16 @@ def _after(text: str | Column, letters: str | Column) -> Column:
     return F.substring(text, F.length(letters) + 1, F.length(text))
 
 
+def _letter_bit(text: Column) -> Column:
+    """A long with one bit set for the first letter; different letters may share a bit."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(text) % 64)
+
+
+def _goes_on(rest: Column) -> Column:
+    """Whether words behind an edge's first letter may go on with these letters."""
+    return F.col("seconds").bitwiseAND(_letter_bit(rest)) != 0
+
+
 def _follow(states: DataFrame, rest: Column, label: Column, edits: Column) -> DataFrame:
     """States that can go along an edge's label with the letters they have left.
 
@@ -50,7 +60,7 @@ def _follow(states: DataFrame, rest: Column, label: Column, edits: Column) -> Da
     """
     fits = F.when(F.col("only").isNotNull(), rest == label).otherwise(rest.startswith(label))
     return states.where(fits).select(
-        "word", "half", (F.col("position") + F.length("label")).alias("position"), _after(rest, label).alias("rest"),
+        "word", "shorter", (F.col("position") + F.length("label")).alias("position"), _after(rest, label).alias("rest"),
         F.xxhash64("node", "letter").alias("node"), edits.alias("edits"), F.col("only").alias("other"),
     )
 
@@ -63,12 +73,14 @@ def near_words(words: DataFrame, word: str = "word") -> DataFrame:
 
 def _near_words(words: DataFrame, word: str) -> DataFrame:
     own = words.select(F.col(word).alias("word")).where("word is not null").distinct()
-    skipped = (own.agg(F.min(F.length("word"))).first()[0] or 0) // 2
+    # A trie holds the words of its length and those one letter longer. Only the former try edits in it.
+    size = F.length("word")
     ends = [F.struct(F.lit(end).alias("end"), letters.alias("letters")) for end, letters in enumerate((F.col("word"), F.reverse("word")))]
-    states = own.select("word", F.explode(F.array(*ends)).alias("e")).select(
-        "word", F.floor(F.length("word") / 2).cast("int").alias("half"), F.lit(skipped).alias("position"),
-        F.substring("e.letters", F.lit(skipped + 1), F.length("word")).alias("rest"),
-        F.xxhash64("e.end", F.substring("e.letters", 1, skipped)).alias("node"), F.lit(0).alias("edits"), F.lit(None).cast("string").alias("other"),
+    states = own.select("word", F.explode(F.sequence(F.greatest(size - 1, F.lit(0)), size)).alias("trie"))
+    states = states.select("*", F.floor(F.col("trie") / 2).cast("int").alias("position"), F.explode(F.array(*ends)).alias("e")).select(
+        "word", (F.col("trie") == size).alias("shorter"), "position", F.substring("e.letters", F.col("position") + 1, size).alias("rest"),
+        F.xxhash64("trie", "e.end", F.substring("e.letters", F.lit(1), F.col("position"))).alias("node"),
+        F.lit(0).alias("edits"), F.lit(None).cast("string").alias("other"),
     )
     states = stored(states, "spelling_states")
     found = []
@@ -78,15 +90,18 @@ def _near_words(words: DataFrame, word: str) -> DataFrame:
         edges = states.where("edits = 0").groupBy("node", "letter").agg(
             F.min("rest").alias("low"), F.max("rest").alias("high"), F.when(F.count(F.lit(1)) == 1, F.min("word")).alias("only"),
             F.min(F.length("rest")).alias("least"), F.max(F.length("rest")).alias("most"),
-        ).select("node", "letter", _common("low", "high").alias("label"), "only", "least", "most")
+            F.bit_or(_letter_bit(F.substring("rest", 2, 1))).alias("seconds"),
+        ).select("node", "letter", _common("low", "high").alias("label"), "only", "least", "most", "seconds")
         along = states.join(edges, ["node", "letter"]).where("length(rest) between least and most")
         along = _follow(along, F.col("rest"), F.col("label"), F.col("edits"))
-        beside = states.where("edits = 0 and position >= half").withColumnRenamed("letter", "own").join(edges, "node")
+        beside = states.where("edits = 0 and shorter").withColumnRenamed("letter", "own").join(edges, "node")
         beside = beside.where("letter != own and letter != ''")
         past = F.substring("label", F.lit(2), F.length("label"))
-        # Words of the length that the edit makes must lie ahead.
-        replaced = _follow(beside.where("own != '' and length(rest) between least and most"), _after("rest", "own"), past, F.lit(1))
-        inserted = _follow(beside.where("length(rest) + 1 between least and most"), F.col("rest"), past, F.lit(1))
+        # Words of the length that the edit makes must lie ahead, and one that goes on with the word's next letter.
+        replaced = beside.where("own != '' and length(rest) between least and most").where(_goes_on(_after("rest", "own")))
+        replaced = _follow(replaced, _after("rest", "own"), past, F.lit(1))
+        inserted = beside.where("length(rest) + 1 between least and most").where(_goes_on(F.col("rest")))
+        inserted = _follow(inserted, F.col("rest"), past, F.lit(1))
         # A deletion is an insertion seen from the other word. Words alone at their node have no neighbours ahead.
         step = stored(along.union(replaced).union(inserted).where("edits = 1 or other is null").select(*_STATE), "spelling_states")
         found.append(step.where("other is not null").select("word", "other"))
