@@ -1,47 +1,25 @@
-"""Funny-vote regression on binary bag-of-words vectors: a constant baseline and three tree models.
-
-Features are continuous (no VectorIndexer), as a 0/1 term indicator needs no category handling.
-"""
+"""Funny-vote regression on binary bag-of-words vectors: a constant baseline and three tree models."""
 
 from __future__ import annotations
 
-import re
-
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressor,
-    RandomForestRegressor,
-)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.term_trees import TreesModel, TreesRegressor
+
 SEED = 123
 
 
-def tree_regressor(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeRegressor:
-    return DecisionTreeRegressor(
-        maxDepth=max_depth, maxBins=max_bins, impurity="variance", minInstancesPerNode=1, seed=SEED
-    )
+def tree_regressor(max_depth: int = 5) -> TreesRegressor:
+    return TreesRegressor(max_depth)
 
 
-def forest_regressor(num_trees: int = 10, max_depth: int = 5, max_bins: int = 32) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        impurity="variance",
-        featureSubsetStrategy="onethird",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=SEED,
-    )
+def forest_regressor(num_trees: int = 10, max_depth: int = 5) -> TreesRegressor:
+    return TreesRegressor(max_depth, samples=num_trees, seed=SEED)
 
 
-def boosted_regressor(iterations: int = 10, max_depth: int = 3, step: float = 0.1, max_bins: int = 32) -> GBTRegressor:
-    return GBTRegressor(
-        maxIter=iterations, maxDepth=max_depth, maxBins=max_bins, stepSize=step, lossType="squared", seed=SEED
-    )
+def boosted_regressor(iterations: int = 10, max_depth: int = 3, step: float = 0.1) -> TreesRegressor:
+    return TreesRegressor(max_depth, rounds=iterations, step=step)
 
 
 MODELS = {"tree": tree_regressor, "forest": forest_regressor, "boosted": boosted_regressor}
@@ -74,47 +52,31 @@ def regression_error(scored: DataFrame) -> DataFrame:
     )
 
 
-def predict(model, val: DataFrame) -> DataFrame:
+def predict(model: TreesModel, val: DataFrame) -> DataFrame:
     """``(review_id, label, prediction)``: scores and labels stay on one row, no positional pairing."""
-    return model.transform(val).select("review_id", "label", "prediction")
-
-
-def _trees(model) -> list[tuple[DecisionTreeRegressionModel, float]]:
-    if isinstance(model, DecisionTreeRegressionModel):
-        return [(model, 1.0)]
-    return list(zip(model.trees, model.treeWeights))
+    return model.predict(val)
 
 
-def describe_trees(spark: SparkSession, models: dict) -> DataFrame:
+def describe_trees(spark: SparkSession, models: dict[str, TreesModel]) -> DataFrame:
     """``(model, tree, depth, num_nodes, weight)`` for every tree of each fitted model."""
     rows = [
-        (name, i, t.depth, t.numNodes, float(w))
+        (name, i, t.depth, t.num_nodes, w)
         for name, m in models.items()
-        for i, (t, w) in enumerate(_trees(m))
+        for i, (t, w) in enumerate(zip(m.trees, m.weights, strict=True))
     ]
     return spark.createDataFrame(rows, "model string, tree int, depth int, num_nodes int, weight double")
 
 
-_FEATURE = re.compile(r"feature (\d+)")
-# A binary term indicator splits at 0.5: at most 0.5 means the term is absent.
-_INDICATOR = re.compile(r"feature (\d+) (<=|>) 0\.5\b")
-
-
-def describe_tree_rules(spark: SparkSession, models: dict, vocab: DataFrame) -> DataFrame:
+def describe_tree_rules(spark: SparkSession, models: dict[str, TreesModel], vocab: DataFrame) -> DataFrame:
     """``(model, tree, weight, rules)``: each tree's split rules with feature numbers shown as terms.
 
     Only the terms a tree actually splits on are looked up (at most one per internal node).
     """
-    trees = [(name, i, t, float(w)) for name, m in models.items() for i, (t, w) in enumerate(_trees(m))]
-    used = sorted({int(x) for _, _, t, _ in trees for x in _FEATURE.findall(t.toDebugString)})
+    used = sorted({int(i) for m in models.values() for t in m.trees for i in t.term if i >= 0})
     terms = {r["idx"]: r["term"] for r in vocab.where(F.col("idx").isin(used)).collect()} if used else {}
-
-    def term(m: re.Match) -> str:
-        return repr(terms.get(int(m.group(1)), f"feature {m.group(1)}"))
-
-    def readable(text: str) -> str:
-        text = _INDICATOR.sub(lambda m: f"{term(m)} {'absent' if m.group(2) == '<=' else 'present'}", text)
-        return _FEATURE.sub(lambda m: f"term {term(m)}", text)
-
-    rows = [(name, i, w, readable(t.toDebugString)) for name, i, t, w in trees]
+    rows = [
+        (name, i, w, f"Regression tree: depth={t.depth}, numNodes={t.num_nodes}, numFeatures={m.num_features}\n" + t.rules(terms))
+        for name, m in models.items()
+        for i, (t, w) in enumerate(zip(m.trees, m.weights, strict=True))
+    ]
     return spark.createDataFrame(rows, "model string, tree int, weight double, rules string")
