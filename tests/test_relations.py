@@ -32,6 +32,14 @@ def test_most_similar_sets_with_an_element_in_nearly_all(spark, block_sets):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_most_similar_sets_with_an_element_in_20000(spark):
+    rows = spark.range(20_000).selectExpr("format_string('s%05d', id) set_id", "'all' element")
+    found = overlap.most_similar(rows, 3).cache()
+    assert found.count() == 60_000
+    best = found.where("set_id in ('s00001', 's19999')").orderBy("set_id", "rank").select("other_id", "shared", "similarity").collect()
+    assert [tuple(r) for r in best] == [(f"s0000{i}", 1, 1.0) for i in (0, 2, 3, 0, 1, 2)]
+
+
 @pytest.mark.parametrize("cell_places", [500, 3])
 def test_rivals_across_the_meridian_at_the_poles_and_in_crowds(spark, cell_places):
     rnd = random.Random(2)
