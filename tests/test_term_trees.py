@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from reviewlens.operators import regression
 from reviewlens.operators.term_trees import TreesRegressor
 
 
@@ -16,12 +17,23 @@ def _rows(spark, labelled, size):
     return spark.createDataFrame(rows, ["review_id", "label", "features"])
 
 
-def test_terms_of_a_single_row_can_split_a_large_table(spark):
-    rare = {100 + i: 10.0 ** (i + 1) for i in range(5)}
-    rows = _rows(spark, [(worth, {term, 0}) for term, worth in rare.items()] + [(0, {i % 50}) for i in range(25_000)], 200)
-    model = TreesRegressor().fit(rows)
-    assert {int(t) for t in model.trees[0].term if t >= 0} == set(rare)
-    assert model.predict(rows).where("abs(label - prediction) > 1e-6").count() == 0
+RARE = {100 + i: 10.0 ** (i + 1) for i in range(5)}
+
+
+@pytest.fixture(scope="module")
+def rare_rows(spark):
+    """25,005 rows, of which five with a term of their own have labels above 0."""
+    return _rows(spark, [(worth, {term, 0}) for term, worth in RARE.items()] + [(0, {i % 50}) for i in range(25_000)], 200).cache()
+
+
+@pytest.fixture(scope="module")
+def tree(rare_rows):
+    return regression.tree_regressor().fit(rare_rows)
+
+
+def test_terms_of_a_single_row_can_split_a_large_table(rare_rows, tree):
+    assert {int(t) for t in tree.trees[0].term if t >= 0} == set(RARE)
+    assert tree.predict(rare_rows).where("abs(label - prediction) > 1e-6").count() == 0
 
 
 def test_a_tree_equals_one_trained_on_a_column_for_each_term(spark):
@@ -30,3 +42,12 @@ def test_a_tree_equals_one_trained_on_a_column_for_each_term(spark):
     rows = _rows(spark, [(len(terms & {1, 2, 3}) * 2 + (4 in terms) + rnd.randint(0, 2), terms) for terms in made], 30)
     expected = {r.review_id: r.prediction for r in DecisionTreeRegressor(maxDepth=5).fit(rows).transform(rows).collect()}
     assert {r.review_id: r.prediction for r in TreesRegressor().fit(rows).predict(rows).collect()} == pytest.approx(expected)
+
+
+def test_a_forest_does_not_follow_partitions(spark):
+    rnd = random.Random(6)
+    made = [set(rnd.sample(range(30), rnd.randint(1, 8))) for _ in range(300)]
+    rows = _rows(spark, [(len(terms & {1, 2, 3}), terms) for terms in made], 30)
+    one, other = (regression.forest_regressor(3).fit(rows.repartition(n)) for n in (2, 5))
+    assert [list(t.term) for t in one.trees] == [list(t.term) for t in other.trees]
+    assert len({tuple(t.term) for t in one.trees}) == 3
