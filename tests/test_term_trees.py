@@ -51,3 +51,8 @@ def test_a_forest_does_not_follow_partitions(spark):
     one, other = (regression.forest_regressor(3).fit(rows.repartition(n)) for n in (2, 5))
     assert [list(t.term) for t in one.trees] == [list(t.term) for t in other.trees]
     assert len({tuple(t.term) for t in one.trees}) == 3
+
+
+def test_boosting_corrects_the_largest_errors_in_turn(rare_rows):
+    model = regression.boosted_regressor(iterations=5, max_depth=1, step=0.5).fit(rare_rows)
+    assert [int(t.term[1]) for t in model.trees] == sorted(RARE, reverse=True)
