@@ -56,3 +56,8 @@ def test_a_forest_does_not_follow_partitions(spark):
 def test_boosting_corrects_the_largest_errors_in_turn(rare_rows):
     model = regression.boosted_regressor(iterations=5, max_depth=1, step=0.5).fit(rare_rows)
     assert [int(t.term[1]) for t in model.trees] == sorted(RARE, reverse=True)
+
+
+def test_a_tree_that_fits_all_rows_has_no_error(rare_rows, tree):
+    error = regression.regression_error(regression.predict(tree, rare_rows)).first()
+    assert error.n == 25_005 and error.rmse < 1e-6
