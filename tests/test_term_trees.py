@@ -61,3 +61,9 @@ def test_boosting_corrects_the_largest_errors_in_turn(rare_rows):
 def test_a_tree_that_fits_all_rows_has_no_error(rare_rows, tree):
     error = regression.regression_error(regression.predict(tree, rare_rows)).first()
     assert error.n == 25_005 and error.rmse < 1e-6
+
+
+def test_rules_name_terms_of_single_rows(spark, tree):
+    vocab = spark.createDataFrame([(f"word{i}", i) for i in range(200)], "term string, idx int")
+    rules = regression.describe_tree_rules(spark, {"tree": tree}, vocab).first().rules
+    assert all(f"If ('word{term}' absent)" in rules and f"Else ('word{term}' present)" in rules for term in RARE)
