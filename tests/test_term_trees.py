@@ -67,3 +67,7 @@ def test_rules_name_terms_of_single_rows(spark, tree):
     vocab = spark.createDataFrame([(f"word{i}", i) for i in range(200)], "term string, idx int")
     rules = regression.describe_tree_rules(spark, {"tree": tree}, vocab).first().rules
     assert all(f"If ('word{term}' absent)" in rules and f"Else ('word{term}' present)" in rules for term in RARE)
+
+
+def test_shape_of_a_tree_that_splits_off_single_rows(spark, tree):
+    assert tuple(regression.describe_trees(spark, {"tree": tree}).first()) == ("tree", 0, 5, 11, 1.0)
