@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.indexing import dense_index
 from reviewlens.session import shuffles_released, stored
 
 FOLLOWED = 0.85  # share of a user's standing that goes to the users listed
@@ -21,23 +22,27 @@ def network_rank(reviewers: DataFrame, followed: float = FOLLOWED, precision: fl
     A step's gains are between ``low`` and ``high`` times those of the step before, for every user. As gains only
     ever add up, the same holds for all later steps: their sum lies between two geometric series. The middle
     is taken once the series are so close that no user's sum is off by more than ``precision``.
+
+    Every step moves all edges, so users go by numbers in them.
     """
     with shuffles_released(reviewers.sparkSession):
-        users = reviewers.select("user_id")
-        listed = reviewers.select("user_id", F.explode(F.array_distinct("friends")).alias("friend")).where("friend != user_id")
-        edges = listed.join(users.select(F.col("user_id").alias("friend")), "friend", "left_semi")
+        known = reviewers.select("user_id").where("user_id is not null").distinct()
+        ids = stored(dense_index(known, [F.col("user_id").asc()], "user"), "user_numbers")
+        users = reviewers.select("user_id").join(ids, "user_id", "left").select("user")
+        listed = reviewers.select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id")).where("friend_id != user_id")
+        edges = listed.join(ids, "user_id").join(ids.toDF("friend_id", "friend"), "friend_id").select("user", "friend")
         edges = stored(edges, "friend_edges")
-        out = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("lists"))
-        by = edges.groupBy(F.col("friend").alias("user_id")).agg(F.count(F.lit(1)).alias("listed_by"))
-        nodes = users.join(out, "user_id", "left").join(by, "user_id", "left")
-        sums = stored(nodes.select("user_id", "lists", F.coalesce("listed_by", F.lit(0)).alias("listed_by"), F.lit(1.0).alias("total"), F.lit(1.0).alias("gain")), "network_sums")
+        out = edges.groupBy("user").agg(F.count(F.lit(1)).alias("lists"))
+        by = edges.groupBy(F.col("friend").alias("user")).agg(F.count(F.lit(1)).alias("listed_by"))
+        nodes = users.join(out, "user", "left").join(by, "user", "left")
+        sums = stored(nodes.select("user", "lists", F.coalesce("listed_by", F.lit(0)).alias("listed_by"), F.lit(1.0).alias("total"), F.lit(1.0).alias("gain")), "network_sums")
         later = 0.0
         while True:
-            passed = edges.join(sums.where("gain > 0").select("user_id", (followed * F.col("gain") / F.col("lists")).alias("part")), "user_id")
-            passed = passed.groupBy(F.col("friend").alias("user_id")).agg(F.sum("part").alias("new"))
+            passed = edges.join(sums.where("gain > 0").select("user", (followed * F.col("gain") / F.col("lists")).alias("part")), "user")
+            passed = passed.groupBy(F.col("friend").alias("user")).agg(F.sum("part").alias("new"))
             new = F.coalesce("new", F.lit(0.0))
-            step = sums.join(passed, "user_id", "left").select(
-                "user_id", "lists", "listed_by", (F.col("total") + new).alias("total"), new.alias("gain"), F.col("gain").alias("before")
+            step = sums.join(passed, "user", "left").select(
+                "user", "lists", "listed_by", (F.col("total") + new).alias("total"), new.alias("gain"), F.col("gain").alias("before")
             )
             step = stored(step, "network_sums")
             ratio = F.when(F.col("before") > 0, F.col("gain") / F.col("before")).when(F.col("gain") > 0, 1.0)
@@ -54,4 +59,4 @@ def network_rank(reviewers: DataFrame, followed: float = FOLLOWED, precision: fl
                 break  # all later gains together are at most this share of every total
         sums = sums.withColumn("total", F.col("total") + later * F.col("gain"))
         whole = sums.agg(F.sum("total")).first()[0]
-    return sums.select("user_id", "listed_by", (F.col("total") / F.lit(whole)).alias("score"))
+    return sums.join(ids, "user", "left").select("user_id", "listed_by", (F.col("total") / F.lit(whole)).alias("score"))

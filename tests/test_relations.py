@@ -40,6 +40,15 @@ def test_most_similar_sets_with_an_element_in_20000(spark):
     assert [tuple(r) for r in best] == [(f"s0000{i}", 1, 1.0) for i in (0, 2, 3, 0, 1, 2)]
 
 
+def test_network_steps_store_users_as_numbers(spark, monkeypatch):
+    kinds, real = [], network.stored
+    monkeypatch.setattr(network, "stored", lambda table, name: kinds.append((name, dict(table.dtypes))) or real(table, name))
+    found = network.network_rank(spark.createDataFrame([("a", ["b", "x"]), ("b", ["a", "a"]), ("c", ["a"])], "user_id string, friends array<string>"))
+    assert {r.user_id: r.listed_by for r in found.collect()} == {"a": 2, "b": 1, "c": 0}
+    steps = [columns for name, columns in kinds if name in ("friend_edges", "network_sums")]
+    assert len(steps) > 2 and all("string" not in columns.values() for columns in steps)
+
+
 @pytest.mark.parametrize("cell_places", [500, 3])
 def test_rivals_across_the_meridian_at_the_poles_and_in_crowds(spark, cell_places):
     rnd = random.Random(2)
