@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.operators.indexing import dense_index
-from reviewlens.session import checkpoint_root, table_dir
+from reviewlens.session import checkpoint_root, stored, table_dir
 from reviewlens.sources.tables import distinct_reviews
 
 
@@ -124,8 +124,11 @@ def typical_words(reviews: DataFrame, businesses: DataFrame, tokens: Column, k:
     """
     docs = distinct_reviews(reviews, "business_id", "text").where("text is not null")
     words = docs.select("business_id", F.explode(F.array_distinct(tokens)).alias("word")).where("word != ''")
-    here = words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    reviewed = docs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, since two sums follow, each of which would count the words anew.
+    here = stored(words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n")), "words_by_business")
+    # Reviews are counted without moving their texts again.
+    told = distinct_reviews(reviews, "business_id", F.col("text").isNotNull().alias("told")).where("told")
+    reviewed = told.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     kinds = businesses.select("business_id", F.explode(F.array_distinct("categories")).alias("category")).where("category is not null")
     everywhere = here.groupBy("word").agg(F.sum("n").alias("m"))
     total = reviewed.agg(F.sum("n")).scalar()

@@ -121,6 +121,20 @@ def test_typical_words_are_ranked_by_exact_fractions(spark):
     assert [(r.category, r["rank"], r.word, r.n, r.n_reviews) for r in found] == [("c", 1, "one", 2, 3), ("c", 2, "zwei", 1, 3)]
 
 
+def test_typical_words_takes_each_text_apart_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    def words(text):
+        taken.add(1)
+        return text.split(" ")
+
+    reviews = spark.createDataFrame([(f"r{i}", f"b{i % 4}", f"all w{i % 4}") for i in range(20)], "review_id string, business_id string, text string")
+    kinds = spark.createDataFrame([(f"b{i}", [f"c{i % 2}"]) for i in range(4)], "business_id string, categories array<string>")
+    found = vocabulary.typical_words(reviews, kinds, F.udf(words, "array<string>")("text"), 20).collect()
+    assert {(r.category, r.word, r.n) for r in found} == {("c0", "w0", 5), ("c0", "w2", 5), ("c1", "w1", 5), ("c1", "w3", 5)}
+    assert taken.value == 20
+
+
 def test_histories_with_a_busy_day_and_late_rows(spark):
     day = datetime.date(2010, 1, 1)
     rows = [("a", "b", day, 4.0), ("a", "b", day, 4.0), ("c", "b", day, None), ("d", "b", day + datetime.timedelta(2), 1.0), ("e", "b", day + datetime.timedelta(1), 2.0)]
