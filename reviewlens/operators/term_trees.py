@@ -3,7 +3,8 @@
 A row holds some dozens of a vocabulary's tens of thousands of terms, so a split's statistics come
 from the rows that hold its term, and those of the other rows are what is left of the node's. Tasks sum
 up their rows' labels by node and term, Spark brings together the sums of each node, and the best split
-of each comes back. Work and memory follow the terms in the rows, not rows times vocabulary.
+of each comes back. Work and memory follow the terms in the rows, not rows times vocabulary. Rows are put into
+plain arrays once, which every pass then reads.
 
 Trees grow as usual for variance impurity: the split of largest gain is taken, ties going to the
 smaller term number, until ``max_depth`` or until no split gains anything. Sibling leaves that predict
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import ship_by_value
+from reviewlens.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
 
@@ -54,6 +55,14 @@ class Terms:
         held = values.flatten().to_numpy() != 0
         return Terms(len(vectors), row[held], term[held])
 
+    def among(self, trees: list[Tree]) -> Terms:
+        """Only the terms that these trees split on."""
+        used = np.concatenate([[0], *[tree.term[tree.term >= 0] for tree in trees]]).astype(int)
+        wanted = np.zeros(max(int(self.term.max(initial=0)), int(used.max())) + 1, bool)
+        wanted[used] = True
+        kept = np.flatnonzero(wanted[self.term])
+        return Terms(self.rows, self.row[kept], self.term[kept])
+
 
 @dataclass
 class Tree:
@@ -115,7 +124,7 @@ class TreesModel:
     divisor: int = 1
 
     def values(self, held: Terms) -> np.ndarray:
-        total = np.zeros(held.rows)
+        total, held = np.zeros(held.rows), held.among(self.trees)
         for tree, weight in zip(self.trees, self.weights, strict=True):
             total += weight * tree.prediction[tree.leaves(held)]
         return total / self.divisor
@@ -159,8 +168,32 @@ def _best_split(size: int):
     return best
 
 
-def grow(rows: DataFrame, size: int, max_depth: int, seeds: list[int] | None = None, before: TreesModel | None = None) -> list[Tree]:
-    """Trees for rows (review_id, label, features) with ``size`` features.
+_BATCHES = "labels binary, lengths binary, terms binary, draws binary"
+
+
+def batches_of(rows: DataFrame, seeds: list[int]) -> DataFrame:
+    """Rows (review_id, label, features) as plain arrays, a batch in each row, checkpointed where they lie.
+
+    Each of ``seeds`` gives every row a number that depends on its review_id alone.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = Terms.of(batch.column("features"))
+            arrays = {
+                "labels": batch.column("label").to_numpy(), "lengths": np.bincount(held.row, minlength=held.rows).astype(np.int32),
+                "terms": held.term.astype(np.int32), "draws": batch.column("draws").flatten().to_numpy(),
+            }
+            yield pa.RecordBatch.from_pydict({name: pa.array([a.tobytes()], pa.binary()) for name, a in arrays.items()})
+
+    checkpoint_root(rows.sparkSession)
+    draws = F.array(*[F.xxhash64("review_id", F.lit(seed)) for seed in seeds]).cast("array<bigint>")
+    rows = rows.select(F.col("label").cast("double").alias("label"), "features", draws.alias("draws"))
+    return rows.mapInArrow(pack, _BATCHES).checkpoint(eager=True)
+
+
+def grow(batches: DataFrame, size: int, max_depth: int, seeds: list[int] | None = None, before: TreesModel | None = None) -> list[Tree]:
+    """Trees for the rows that ``batches_of`` made arrays of, with ``size`` features.
 
     Without ``seeds``, one tree over all rows and terms. With them, a tree for each: it learns from rows drawn
     with replacement, and each split chooses among a third of the terms. Rows are drawn by review_id, so the
@@ -168,26 +201,25 @@ def grow(rows: DataFrame, size: int, max_depth: int, seeds: list[int] | None = N
     the slope of the squared error.
     """
     trees = [Tree.leaf(max_depth) for _ in seeds or [0]]
-    draws = F.array(*[F.xxhash64("review_id", F.lit(seed)) for seed in seeds or []]).cast("array<bigint>")
-    rows = rows.select(F.col("label").cast("double").alias("label"), "features", draws.alias("draws"))
     pending = [(t, 1) for t in range(len(trees))]
     while pending:
         pending.sort(key=lambda p: (p[1].bit_length(), p))
         now, pending = sorted(pending[:PASS_NODES]), pending[PASS_NODES:]
 
-        def count(batches: Iterator[pa.RecordBatch], now: list[tuple[int, int]] = now) -> Iterator[pa.RecordBatch]:
+        def count(frames: Iterator[pa.RecordBatch], now: list[tuple[int, int]] = now) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((3, len(now), size + 1))
-            for batch in batches:
-                held = Terms.of(batch.column("features"))
-                label = batch.column("label").to_numpy()
+            for batch in (row for frame in frames for row in frame.to_pylist()):
+                label, lengths = np.frombuffer(batch["labels"]), np.frombuffer(batch["lengths"], np.int32)
+                held = Terms(len(label), np.repeat(np.arange(len(label)), lengths), np.frombuffer(batch["terms"], np.int32))
                 if before:
                     label = 2 * (label - before.values(held))
-                chance = (batch.column("draws").flatten().to_numpy().view(np.uint64) / 2.0**64).reshape(held.rows, -1)
+                known = held.among(trees)
+                chance = (np.frombuffer(batch["draws"], np.uint64) / 2.0**64).reshape(held.rows, -1)
                 for t in sorted({t for t, _ in now}):
                     slots = [i for i, (tree, _) in enumerate(now) if tree == t]
                     slot = np.full(2 << max_depth, -1)
                     slot[[now[i][1] for i in slots]] = np.arange(len(slots))
-                    at = slot[trees[t].leaves(held)]
+                    at = slot[trees[t].leaves(known)]
                     times = np.searchsorted(_DRAWN, chance[:, t], side="right").astype(float) if seeds else np.ones(held.rows)
                     inside = at[held.row] >= 0
                     row, term = held.row[inside], held.term[inside]
@@ -209,7 +241,7 @@ def grow(rows: DataFrame, size: int, max_depth: int, seeds: list[int] | None = N
                         "terms": [terms.tobytes()], "sums": [np.ascontiguousarray(sums[:, i, terms]).tobytes()],
                     })
 
-        counted = rows.mapInArrow(count, "slot int, part int, terms binary, sums binary")
+        counted = batches.mapInArrow(count, "slot int, part int, terms binary, sums binary")
         found = counted.groupBy("slot").applyInPandas(_best_split(size), "slot int, term int, mean double, absent double, present double")
         for split in found.collect():
             t, node = now[split["slot"]]
@@ -245,9 +277,10 @@ class TreesRegressor:
             raise ValueError("there are no rows to train on")
         size = first[0].size
         seeds = [self.seed + i for i in range(self.samples)]
-        trees = grow(train, size, self.max_depth, seeds)
+        batches = batches_of(train, seeds)
+        trees = grow(batches, size, self.max_depth, seeds)
         model = TreesModel(size, trees, [1.0] * len(trees), len(trees))
         for _ in range(self.rounds - 1):
-            model.trees += grow(train, size, self.max_depth, before=model)
+            model.trees += grow(batches, size, self.max_depth, before=model)
             model.weights.append(self.step)
         return model

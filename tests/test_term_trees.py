@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from reviewlens.operators import regression
 from reviewlens.operators.term_trees import TreesRegressor
@@ -71,3 +72,15 @@ def test_rules_name_terms_of_single_rows(spark, tree):
 
 def test_shape_of_a_tree_that_splits_off_single_rows(spark, tree):
     assert tuple(regression.describe_trees(spark, {"tree": tree}).first()) == ("tree", 0, 5, 11, 1.0)
+
+
+def test_training_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(label):
+        read.add(1)
+        return label
+
+    rows = _rows(spark, [(i % 7, {i % 5, 5 + i % 3}) for i in range(100)], 8)
+    regression.boosted_regressor(iterations=3).fit(rows.withColumn("label", F.udf(seen, "double")("label")))
+    assert read.value == 100
