@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.term_trees import TreesModel, TreesRegressor
+from reviewlens.operators.term_trees import TreesModel, TreesRegressor, fit_together
 
 SEED = 123
 
@@ -25,6 +25,11 @@ def boosted_regressor(iterations: int = 10, max_depth: int = 3, step: float = 0.
 MODELS = {"tree": tree_regressor, "forest": forest_regressor, "boosted": boosted_regressor}
 
 
+def fit_all(train: DataFrame) -> dict[str, TreesModel]:
+    """Every tree model, fitted to the same rows."""
+    return dict(zip(MODELS, fit_together([make() for make in MODELS.values()], train), strict=True))
+
+
 def most_common_label(train: DataFrame, pick: str = "most") -> DataFrame:
     """One row ``(prediction)``: the most (or, with ``pick="least"``, the least) frequent
     training label, ties to the smaller value."""

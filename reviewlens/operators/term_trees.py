@@ -14,13 +14,14 @@ the same are merged. A term's indicator has a single split, so no binning is nee
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ ship_by_value(__name__)
 # Nodes that one pass over the rows looks at: a task keeps three sums for each of their terms.
 PASS_NODES = 64
 
+# Terms of all its rows that a task looks at, on average. With fewer, a pass takes longer to start than to count.
+TASK_TERMS = 1 << 21
+
 # Chances that a row is drawn at most 0, 1, 2, ... times into a sample as large as the table, with replacement.
 _DRAWN = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 
@@ -189,15 +193,27 @@ def batches_of(rows: DataFrame, seeds: list[int]) -> DataFrame:
     checkpoint_root(rows.sparkSession)
     draws = F.array(*[F.xxhash64("review_id", F.lit(seed)) for seed in seeds]).cast("array<bigint>")
     rows = rows.select(F.col("label").cast("double").alias("label"), "features", draws.alias("draws"))
-    return rows.mapInArrow(pack, _BATCHES).checkpoint(eager=True)
+    packed = rows.mapInArrow(pack, _BATCHES).checkpoint(eager=True)
+    size = packed.agg(F.sum(F.length("terms"))).first()[0] or 0
+    return packed.coalesce(max(1, size // (TASK_TERMS * np.dtype(np.int32).itemsize)))
+
+
+def _chosen(seed: int, node: int, size: int) -> np.ndarray:
+    """Which terms a node's split may use, a third of all, and true for the node's own sums behind them."""
+    chosen = np.zeros(size + 1, bool)
+    chosen[np.random.default_rng([seed, node]).choice(size, -(-size // 3), replace=False)] = True
+    chosen[size] = True
+    return chosen
 
 
-def grow(batches: DataFrame, size: int, max_depth: int, seeds: list[int] | None = None, before: TreesModel | None = None) -> list[Tree]:
+def grow(
+    batches: DataFrame, size: int, max_depth: int, seeds: list[int] | None = None, before: TreesModel | None = None, first_draw: int = 0
+) -> list[Tree]:
     """Trees for the rows that ``batches_of`` made arrays of, with ``size`` features.
 
     Without ``seeds``, one tree over all rows and terms. With them, a tree for each: it learns from rows drawn
     with replacement, and each split chooses among a third of the terms. Rows are drawn by review_id, so the
-    draw doesn't follow partitions. With ``before``, the tree predicts twice what that model leaves of the labels:
+    draw doesn't follow partitions; the seeds' numbers stand in the batches from ``first_draw`` on. With ``before``, the tree predicts twice what that model leaves of the labels:
     the slope of the squared error.
     """
     trees = [Tree.leaf(max_depth) for _ in seeds or [0]]
@@ -208,6 +224,7 @@ def grow(batches: DataFrame, size: int, max_depth: int, seeds: list[int] | None
 
         def count(frames: Iterator[pa.RecordBatch], now: list[tuple[int, int]] = now) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((3, len(now), size + 1))
+            chosen = np.stack([_chosen(seeds[t], node, size) for t, node in now]) if seeds else None
             for batch in (row for frame in frames for row in frame.to_pylist()):
                 label, lengths = np.frombuffer(batch["labels"]), np.frombuffer(batch["lengths"], np.int32)
                 held = Terms(len(label), np.repeat(np.arange(len(label)), lengths), np.frombuffer(batch["terms"], np.int32))
@@ -220,20 +237,25 @@ def grow(batches: DataFrame, size: int, max_depth: int, seeds: list[int] | None
                     slot = np.full(2 << max_depth, -1)
                     slot[[now[i][1] for i in slots]] = np.arange(len(slots))
                     at = slot[trees[t].leaves(known)]
-                    times = np.searchsorted(_DRAWN, chance[:, t], side="right").astype(float) if seeds else np.ones(held.rows)
-                    inside = at[held.row] >= 0
-                    row, term = held.row[inside], held.term[inside]
-                    own = np.flatnonzero(at >= 0)
+                    times = np.searchsorted(_DRAWN, chance[:, first_draw + t], side="right").astype(float) if seeds else np.ones(held.rows)
+                    own = np.flatnonzero((at >= 0) & (times > 0))
+                    row, term = held.row, held.term
+                    if len(own) < held.rows:
+                        inside = np.zeros(held.rows, bool)
+                        inside[own] = True
+                        inside = np.flatnonzero(inside[row])
+                        row, term = row[inside], term[inside]
+                    cell = (at * (size + 1))[row] + term
+                    if seeds:
+                        wanted = np.flatnonzero(chosen[slots[0] : slots[-1] + 1].ravel()[cell])
+                        row, cell = row[wanted], cell[wanted]
                     for total, worth in zip(sums, (times, times * label, times * label * label), strict=True):
-                        found = np.bincount(at[row] * (size + 1) + term, worth[row], len(slots) * (size + 1)).reshape(len(slots), -1)
+                        found = np.bincount(cell, worth[row], len(slots) * (size + 1)).reshape(len(slots), -1)
                         found[:, size] = np.bincount(at[own], worth[own], len(slots))
                         total[slots[0] : slots[-1] + 1] += found
             part = TaskContext.get().partitionId()
-            for i, (t, node) in enumerate(now):
+            for i in range(len(now)):
                 seen = sums[0, i] > 0
-                if seeds:
-                    chosen = np.random.default_rng([seeds[t], node]).choice(size, -(-size // 3), replace=False)
-                    seen &= np.isin(np.arange(size + 1), np.append(chosen, size))
                 if seen[size]:
                     terms = np.flatnonzero(seen).astype(np.int32)
                     yield pa.RecordBatch.from_pydict({
@@ -271,16 +293,36 @@ class TreesRegressor:
     step: float = 1.0
     seed: int = 0
 
+    @property
+    def seeds(self) -> list[int]:
+        return [self.seed + i for i in range(self.samples)]
+
     def fit(self, train: DataFrame) -> TreesModel:
-        first = train.select("features").first()
-        if first is None:
-            raise ValueError("there are no rows to train on")
-        size = first[0].size
-        seeds = [self.seed + i for i in range(self.samples)]
-        batches = batches_of(train, seeds)
-        trees = grow(batches, size, self.max_depth, seeds)
+        return fit_together([self], train)[0]
+
+    def fit_batches(self, batches: DataFrame, size: int, first_draw: int = 0) -> TreesModel:
+        """Fit to rows that ``batches_of`` made arrays of, with this model's draws from ``first_draw`` on."""
+        trees = grow(batches, size, self.max_depth, self.seeds, first_draw=first_draw)
         model = TreesModel(size, trees, [1.0] * len(trees), len(trees))
         for _ in range(self.rounds - 1):
             model.trees += grow(batches, size, self.max_depth, before=model)
             model.weights.append(self.step)
         return model
+
+
+def fit_together(regressors: Sequence[TreesRegressor], train: DataFrame) -> list[TreesModel]:
+    """Fit several models to the same rows (review_id, label, features), which are put into arrays once.
+
+    The models grow side by side: a pass is short, and between two of them a single model leaves the cluster idle.
+    """
+    first = train.select("features").first()
+    if first is None:
+        raise ValueError("there are no rows to train on")
+    batches = batches_of(train, [seed for r in regressors for seed in r.seeds])
+    draws = [sum(r.samples for r in regressors[:i]) for i in range(len(regressors))]
+    with ThreadPoolExecutor(len(regressors)) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(train.sparkSession)(r.fit_batches), batches, first[0].size, draw)
+            for r, draw in zip(regressors, draws, strict=True)
+        ]
+        return [fit.result() for fit in fits]

@@ -105,7 +105,7 @@ boosted_trees_votes = _votes_model("boosted")
 
 def _fit_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     split = regression_split(spark, data_dir)
-    return split, {name: _fit(name, split) for name in regression.MODELS}
+    return split, regression.fit_all(split.where(F.col("split") == "train"))
 
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:

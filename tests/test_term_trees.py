@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from reviewlens.operators import regression
+from reviewlens.operators import regression, term_trees
 from reviewlens.operators.term_trees import TreesRegressor
 
 
@@ -84,3 +84,26 @@ def test_training_reads_its_rows_once(spark):
     rows = _rows(spark, [(i % 7, {i % 5, 5 + i % 3}) for i in range(100)], 8)
     regression.boosted_regressor(iterations=3).fit(rows.withColumn("label", F.udf(seen, "double")("label")))
     assert read.value == 100
+
+
+def test_models_fitted_together_read_the_rows_once_and_equal_single_fits(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(label):
+        read.add(1)
+        return label
+
+    rnd = random.Random(7)
+    made = [set(rnd.sample(range(30), rnd.randint(1, 8))) for _ in range(300)]
+    rows = _rows(spark, [(len(terms & {1, 2, 3}), terms) for terms in made], 30)
+    models = regression.fit_all(rows.withColumn("label", F.udf(seen, "double")("label")))
+    assert read.value == 300
+    for name, make in regression.MODELS.items():
+        alone = make().fit(rows)
+        assert [list(t.term) for t in models[name].trees] == [list(t.term) for t in alone.trees]
+        assert models[name].weights == alone.weights
+
+
+def test_a_small_table_is_counted_in_one_task(spark):
+    rows = _rows(spark, [(i % 7, {i % 5, 5 + i % 3}) for i in range(100)], 8)
+    assert term_trees.batches_of(rows.repartition(8), []).rdd.getNumPartitions() == 1
