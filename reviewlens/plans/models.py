@@ -251,16 +251,16 @@ SHOWN_TERMS = 100
 
 
 def _topic_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The reviews' vectors and the vocabulary behind them, both checkpointed."""
+    """The reviews' vectors and the vocabulary behind them, both stored."""
     checkpoint_root(spark)
     vocab = text.vocab_drop_top(spark, data_dir).checkpoint(eager=True)
     docs = distinct_reviews(read_table(spark, data_dir, "reviews"), "text").select("review_id", tokens_lower("text").alias("tokens"))
-    return _spread(vocabulary.binary_vectors(docs, vocab)).checkpoint(eager=True), vocab
+    return vocabulary.binary_vectors(docs, vocab), vocab
 
 
 def _topic_model(spark: SparkSession, data_dir: str):
     corpus, vocab = _topic_corpus(spark, data_dir)
-    return topics.fit_lda(corpus, TOPICS, TOPIC_ITERATIONS, TOPIC_MIXTURE), vocab
+    return topics.fit_lda(_spread(corpus), TOPICS, TOPIC_ITERATIONS, TOPIC_MIXTURE), vocab
 
 
 def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     if vocab.isEmpty():
         found = corpus.select("*", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("share"))
     else:
-        found = topics.leading_topics(spark, topics.fit_lda(corpus, TOPICS, TOPIC_ITERATIONS, TOPIC_MIXTURE), corpus)
+        found = topics.leading_topics(spark, topics.fit_lda(_spread(corpus), TOPICS, TOPIC_ITERATIONS, TOPIC_MIXTURE), corpus)
     return found.select("review_id", "n_terms", "topic", "share")
 
 

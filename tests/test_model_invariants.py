@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,19 @@ def test_top_n_matches_brute_force_scoring(spark):
         mine = sorted(got.get(u, []), reverse=True)
         assert len(mine) == len(best)
         assert all(abs(a - b) <= 1e-4 * max(1.0, abs(b)) for a, b in zip(mine, best))
+
+
+def test_topic_counts_follow_the_rule_of_expectation_maximisation():
+    rng = np.random.default_rng(3)
+    weights, sizes = rng.random((9, 4)).astype(np.float32), np.array([3, 0, 5, 3, 1])
+    places = np.concatenate([rng.choice(9, n, replace=False) for n in sizes]).astype(np.int32)
+    counts, mixtures = topics.expected_counts(weights, places, sizes, 0.1)
+    expected = np.zeros((9, 4))
+    for own, mixture in zip(np.split(places, np.cumsum(sizes)[:-1]), mixtures, strict=True):
+        now = np.full(4, len(own) / 4)
+        for _ in range(topics.MIXTURE_STEPS):
+            parts = [weights[t] * (now + 0.1) / (weights[t] @ (now + 0.1)) for t in own]
+            now = np.sum([np.zeros(4), *parts], axis=0)
+        np.add.at(expected, own, np.array(parts).reshape(-1, 4) if len(own) else np.zeros((0, 4)))
+        assert np.allclose(mixture, now, atol=1e-4)
+    assert np.allclose(counts, expected, atol=1e-4)
