@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from reviewlens.functions.text import tokens_lower, tokens_space, tokens_whitesp
 from reviewlens.operators import embeddings, recommend, regression, sketches, topics, vocabulary
 from reviewlens.operators.indexing import train_val_split
 from reviewlens.plans import models, text
+from reviewlens.session import checkpoint_root
 from reviewlens.sources.tables import distinct_reviews, read_table
 
 WORDS = ["alpha", "beta", "gamma", "delta", "eps", "zeta", "eta", "theta", "iota", "kappa"]
@@ -259,3 +261,14 @@ def test_topic_counts_follow_the_rule_of_expectation_maximisation():
         np.add.at(expected, own, np.array(parts).reshape(-1, 4) if len(own) else np.zeros((0, 4)))
         assert np.allclose(mixture, now, atol=1e-4)
     assert np.allclose(counts, expected, atol=1e-4)
+
+
+def test_topic_training_leaves_one_table_of_counts(spark):
+    terms = [f"t{i}" for i in range(700)]
+    vocab = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, idx int")
+    docs = spark.createDataFrame([(f"r{i}", terms[i : i + 9]) for i in range(600)], "review_id string, tokens array<string>")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "reviewlens-tables", "topic_counts")
+    before = set(folder.glob("*"))
+    model = topics.fit_lda(vocabulary.binary_vectors(docs, vocab), k=5, iterations=4)
+    assert len(set(folder.glob("*")) - before) == 1
+    assert math.isclose(model.totals.sum(), 9 * 600, rel_tol=1e-5)
