@@ -272,3 +272,16 @@ def test_topic_training_leaves_one_table_of_counts(spark):
     model = topics.fit_lda(vocabulary.binary_vectors(docs, vocab), k=5, iterations=4)
     assert len(set(folder.glob("*")) - before) == 1
     assert math.isclose(model.totals.sum(), 9 * 600, rel_tol=1e-5)
+
+
+def test_heaviest_terms_of_a_topic_come_in_order_from_all_shelves(spark):
+    terms = [f"t{i}" for i in range(700)]
+    vocab = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, idx int")
+    docs = spark.createDataFrame([(f"r{i}", terms[i : i + 9]) for i in range(692)] + [("none", [])], "review_id string, tokens array<string>")
+    model = topics.fit_lda(vocabulary.binary_vectors(docs, vocab), k=3, iterations=2)
+    rows = sorted(topics.topic_top_terms(model, vocab, topics=3, terms=700).collect(), key=lambda r: (r.topic, r.pos))
+    for topic in range(3):
+        own = [r for r in rows if r.topic == topic]
+        assert [r.pos for r in own] == list(range(700)) and {r.term for r in own} == set(terms)
+        assert all(a.weight >= b.weight for a, b in zip(own, own[1:], strict=False))
+        assert math.isclose(sum(r.weight for r in own), 1, rel_tol=1e-5)
